@@ -15,21 +15,11 @@ def unpivot_month_pairs(
 ) -> DataFrame:
     """One row per input row and month column pair: ``keep``, ``year_month``, ``miles``, ``gas``.
 
-    Month pairs are discovered from the column names. The reshape is one generator over an array
-    of per-month structs, so the wide table is scanned once whatever the number of months; zero
-    and NULL cells are kept.
+    Month pairs are discovered from the column names. The reshape is one ``stack`` generator,
+    which runs inside whole-stage code generation, so the wide table is scanned once whatever
+    the number of months; zero and NULL cells are kept.
     """
     pairs = month_pairs(wide.columns)
-    cells = F.array(
-        *[
-            F.struct(
-                F.lit(year_month).alias("year_month"),
-                F.col(miles).cast("int").alias("miles"),
-                F.col(gas).cast("int").alias("gas"),
-            )
-            for year_month, miles, gas in pairs
-        ]
-    )
     if not pairs:
         return wide.select(
             *keep,
@@ -37,4 +27,7 @@ def unpivot_month_pairs(
             F.lit(None).cast("int").alias("miles"),
             F.lit(None).cast("int").alias("gas"),
         ).limit(0)
-    return wide.select(*keep, F.inline(cells))
+    cells = []
+    for year_month, miles, gas in pairs:
+        cells += [F.lit(year_month), F.col(miles).cast("int"), F.col(gas).cast("int")]
+    return wide.select(*keep, F.stack(F.lit(len(pairs)), *cells).alias("year_month", "miles", "gas"))

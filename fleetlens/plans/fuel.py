@@ -113,9 +113,8 @@ def fleet_baseline(history: DataFrame) -> DataFrame:
 
 def fuel_deviation_full(driver_mpg: DataFrame, history: DataFrame) -> DataFrame:
     """Current rows with every baseline attached and the five deviation measures."""
-    fleet = fleet_baseline(history)
-    fleet_mean = global_scalar(fleet, F.col("fleet_mean"))
-    fleet_std = global_scalar(fleet, F.col("fleet_std"))
+    fleet = global_scalar(fleet_baseline(history), F.struct("fleet_mean", "fleet_std"))
+    fleet_mean, fleet_std = fleet["fleet_mean"], fleet["fleet_std"]
     current = driver_mpg.join(driver_baseline(history), "driverid", "left").join(
         model_baseline(history), "model", "left"
     )

@@ -79,35 +79,57 @@ COMPREHENSIVE_RISK_COLUMNS = (
 def driver_locations(geo: DataFrame) -> DataFrame:
     """Per non-NULL driver, in one pass over the feed: primary city and last known location.
 
-    The feed is first reduced per ``(driverid, city)`` (a count and, for each location column,
-    the latest non-NULL value with its ``event_seq``), then per driver. Both steps keep fixed-size
-    buffers, so a driver owning a large share of the feed is combined map-side.
     ``primary_city`` is the non-NULL city on most rows, ties to the smallest name; each
     ``last_*`` column is taken separately from the largest ``event_seq`` where it is not NULL.
+
+    The feed is reduced in three steps, each keeping a fixed-size buffer per group so that a
+    driver owning a large share of the feed is combined map-side before any shuffle:
+
+    1. per ``(driverid, city, state)``: row count, latest sequence number, and latitude and
+       longitude at their latest known sequence number (numeric buffers only, so this step over
+       the raw feed runs as a code-generated hash aggregate);
+    2. per ``(driverid, city)``: the same merged, plus the state at its latest sequence number;
+    3. per driver: the most frequent city and each column's latest known value.
+
+    Rows sharing an ``event_seq`` are copies, so the value at the largest sequence number is
+    the same whichever copy a step saw.
     """
+    seq = F.col("event_seq")
 
-    def latest(col: str) -> Column:
-        return F.max(F.when(F.col(col).isNotNull(), F.struct(F.col("event_seq").alias("s"), F.col(col).alias("v"))))
+    def known_seq(col: str) -> Column:
+        return F.when(F.col(col).isNotNull(), seq)
 
-    per_city = (
+    per_place = (
         geo.filter(F.col("driverid").isNotNull())
-        .groupBy("driverid", "city")
+        .groupBy("driverid", "city", "state")
         .agg(
             F.count(F.lit(1)).alias("n"),
-            F.max("event_seq").alias("city_seq"),
-            latest("latitude").alias("lat"),
-            latest("longitude").alias("lon"),
-            latest("state").alias("st"),
+            F.max(seq).alias("seq"),
+            F.max_by("latitude", known_seq("latitude")).alias("lat"),
+            F.max(known_seq("latitude")).alias("lat_seq"),
+            F.max_by("longitude", known_seq("longitude")).alias("lon"),
+            F.max(known_seq("longitude")).alias("lon_seq"),
         )
     )
-    city_pick = F.when(F.col("city").isNotNull(), F.struct((-F.col("n")).alias("n"), F.col("city").alias("c")))
-    city_latest = F.when(F.col("city").isNotNull(), F.struct(F.col("city_seq").alias("s"), F.col("city").alias("v")))
+    state_seq = F.when(F.col("state").isNotNull(), F.col("seq"))
+    per_city = per_place.groupBy("driverid", "city").agg(
+        F.sum("n").alias("n"),
+        F.max("seq").alias("city_seq"),
+        F.max_by("lat", F.col("lat_seq")).alias("lat"),
+        F.max("lat_seq").alias("lat_seq"),
+        F.max_by("lon", F.col("lon_seq")).alias("lon"),
+        F.max("lon_seq").alias("lon_seq"),
+        F.max_by("state", state_seq).alias("state"),
+        F.max(state_seq).alias("state_seq"),
+    )
+    city_known = F.col("city").isNotNull()
+    city_pick = F.when(city_known, F.struct((-F.col("n")).alias("n"), F.col("city").alias("c")))
     return per_city.groupBy("driverid").agg(
         F.min_by(F.col("city"), city_pick).alias("primary_city"),
-        F.max("lat")["v"].alias("last_latitude"),
-        F.max("lon")["v"].alias("last_longitude"),
-        F.max(city_latest)["v"].alias("last_city"),
-        F.max("st")["v"].alias("last_state"),
+        F.max_by("lat", F.col("lat_seq")).alias("last_latitude"),
+        F.max_by("lon", F.col("lon_seq")).alias("last_longitude"),
+        F.max_by("city", F.when(city_known, F.col("city_seq"))).alias("last_city"),
+        F.max_by("state", F.col("state_seq")).alias("last_state"),
     )
 
 

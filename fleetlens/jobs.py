@@ -87,6 +87,11 @@ def truck_mpg(spark: SparkSession, base: str) -> DataFrame:
     return summaries.truck_mpg(_t(spark, base).fuel_log)
 
 
+def fleet_mpg_by_model(spark: SparkSession, base: str) -> DataFrame:
+    """Current-period miles, gas and MPG per truck model."""
+    return summaries.fleet_mpg_by_model(_t(spark, base).fuel_log)
+
+
 def risk_count_check(spark: SparkSession, base: str) -> DataFrame:
     """Reported against computed risky-event counts per driver."""
     t = _t(spark, base)

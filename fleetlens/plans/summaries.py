@@ -99,3 +99,20 @@ def risk_count_check(driver_risk: DataFrame, geo: DataFrame) -> DataFrame:
         (computed_count - F.col("reported_count").cast("long")).alias("difference"),
         flag(F.col("reported_count").cast("long") == computed_count).alias("matches"),
     )
+
+
+def fleet_mpg_by_model(fuel_log: DataFrame) -> DataFrame:
+    """Current-period drivers, miles, gas and miles per gallon per truck model.
+
+    Every fuel row counts; ``model`` is exact text and NULL is a group of its own. ``avg_mpg`` is
+    the ratio of the sums, NULL when the gas total is 0 or NULL.
+    """
+    return (
+        fuel_log.groupBy("model")
+        .agg(
+            F.count_distinct("driverid").alias("drivers"),
+            F.sum(F.col("Miles").cast("long")).alias("total_miles"),
+            F.sum(F.col("Gas").cast("long")).alias("total_gas"),
+        )
+        .withColumn("avg_mpg", ratio(F.col("total_miles"), F.col("total_gas")))
+    )

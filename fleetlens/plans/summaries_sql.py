@@ -39,3 +39,9 @@ RISK_COUNT_CHECK_SQL = with_ctes(
        coalesce(r.reported_count = coalesce(c.computed_count, 0), false) AS matches
 FROM rep r FULL OUTER JOIN comp c ON r.driverid = c.driverid""",
 )
+
+FLEET_MPG_BY_MODEL_SQL = f"""
+SELECT model, count(DISTINCT driverid) AS drivers,
+       CAST(sum(Miles) AS BIGINT) AS total_miles, CAST(sum(Gas) AS BIGINT) AS total_gas,
+       {safe_ratio("sum(Miles)", "sum(Gas)")} AS avg_mpg
+FROM fuel_log GROUP BY model"""

@@ -18,6 +18,7 @@ CASES = {
     "event_type_risk_counts": (jobs.event_type_risk_counts, summaries_sql.EVENT_TYPE_RISK_COUNTS_SQL),
     "driver_mpg": (jobs.driver_mpg, summaries_sql.DRIVER_MPG_SQL),
     "truck_mpg": (jobs.truck_mpg, summaries_sql.TRUCK_MPG_SQL),
+    "fleet_mpg_by_model": (jobs.fleet_mpg_by_model, summaries_sql.FLEET_MPG_BY_MODEL_SQL),
     "risk_count_check": (jobs.risk_count_check, summaries_sql.RISK_COUNT_CHECK_SQL),
     "driver_ranking": (jobs.driver_ranking, reports_sql.DRIVER_RANKING_SQL),
     "model_performance": (jobs.model_performance, reports_sql.MODEL_PERFORMANCE_SQL),

@@ -139,12 +139,17 @@ def fleet_report_frames(
 
 
 def print_reports(spark: SparkSession, frames: Mapping[str, DataFrame], show_rows: int = 20) -> DataFrame:
-    """Print each report and return ``report, row_count`` per report."""
+    """Print each report (all reports are bounded: top-k or one row per model, state or label).
+
+    Returns ``report, row_count`` per report.
+    """
     counts = []
     for name, frame in frames.items():
-        print(f"== {name}")
         rows = frame.collect()
-        frame.sparkSession.createDataFrame(rows[:show_rows], frame.schema).show(show_rows, truncate=False)
+        print(f"== {name} ({len(rows)} rows)")
+        print(" | ".join(frame.columns))
+        for row in rows[:show_rows]:
+            print(" | ".join("NULL" if v is None else str(v) for v in row))
         counts.append((name, len(rows)))
     return spark.createDataFrame(counts, "report string, row_count bigint")
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.operators.aggregates import materialize
 from fleetlens.plans import composite, forecast, fuel, reports, risk, runs, summaries, timeseries
 from fleetlens.sources import catalog, files, inspect, locations
 from fleetlens.sources.schemas import FLEET_TABLES
@@ -324,7 +325,7 @@ def fuel_alerts(spark: SparkSession, base: str) -> DataFrame:
 
 def fuel_warnings(spark: SparkSession, base: str) -> DataFrame:
     """The 31-column fuel warnings, also exported as CSV."""
-    warnings = _warnings(_t(spark, base))
+    warnings = materialize(_warnings(_t(spark, base)))
     runs.export_fuel_warnings(warnings, _run_dir(spark, "fuel_warnings"))
     return warnings
 
@@ -373,9 +374,9 @@ def risk_factor(spark: SparkSession, base: str) -> DataFrame:
 
 def comprehensive_risk(spark: SparkSession, base: str) -> DataFrame:
     """The 24-column risk factor table, also exported as CSV."""
-    scored = _scored(_t(spark, base))
-    runs.export_comprehensive_risk(scored, _run_dir(spark, "comprehensive_risk"))
-    return risk.comprehensive_risk(scored)
+    table = materialize(risk.comprehensive_risk(_scored(_t(spark, base))))
+    runs.export_comprehensive_risk(table, _run_dir(spark, "comprehensive_risk"))
+    return table
 
 
 def model_penalties(spark: SparkSession, base: str) -> DataFrame:

@@ -35,3 +35,15 @@ def global_scalar(df: DataFrame, agg: Column) -> Column:
     no join and no data movement of the outer frame.
     """
     return df.select(agg).scalar()
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut the lineage of a small frame that several actions reuse.
+
+    With a checkpoint folder configured (shared storage on a cluster) the frame is written there
+    and read back, so a lost executor does not force recomputation from the raw tables; without
+    one it is cached.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df.cache()

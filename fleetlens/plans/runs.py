@@ -11,6 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.operators.aggregates import materialize
 from fleetlens.plans import composite, forecast, fuel, reports, risk, summaries, timeseries
 from fleetlens.sources.catalog import land_tables, publish_table, register_tables
 from fleetlens.sources.files import read_csv_inferred, write_csv
@@ -24,8 +25,8 @@ def export_fuel_warnings(warnings: DataFrame, path: str) -> None:
 
 
 def export_comprehensive_risk(scored: DataFrame, path: str) -> None:
-    """Write the 24-column comprehensive risk export."""
-    write_csv(risk.comprehensive_risk(scored), path, risk.COMPREHENSIVE_RISK_COLUMNS)
+    """Write the 24-column comprehensive risk export (from scored rows or the 24-column table)."""
+    write_csv(scored, path, risk.COMPREHENSIVE_RISK_COLUMNS)
 
 
 def save_composite_risk(spark: SparkSession, scores: DataFrame, table_root: str, export_path: str) -> DataFrame:
@@ -58,9 +59,10 @@ def time_series_prep(spark: SparkSession, trucks: DataFrame, table_root: str) ->
 def forecast_from_trucks(trucks: DataFrame, test_year: int = 2013, horizon: int = 6) -> dict:
     """Monthly series, features, split, model, test predictions, metrics, trends and forecast.
 
-    The monthly frame has one row per month and is cached: it feeds the fit and every result.
+    The monthly frame has one row per month and is materialized once: it feeds the fit and
+    every result.
     """
-    monthly = timeseries.fleet_monthly(timeseries.monthly_series(timeseries.unpivot_months(trucks))).cache()
+    monthly = materialize(timeseries.fleet_monthly(timeseries.monthly_series(timeseries.unpivot_months(trucks))))
     features = forecast.lag_features(monthly)
     split = forecast.time_split(features, test_year)
     train = split.filter(F.col("split") == "train")

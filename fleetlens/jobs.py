@@ -99,6 +99,24 @@ def risk_count_check(spark: SparkSession, base: str) -> DataFrame:
     return summaries.risk_count_check(t.driver_risk, t.geolocation)
 
 
+def model_risk_count_check(spark: SparkSession, base: str) -> DataFrame:
+    """Reported against computed risky-event counts per truck model."""
+    t = _t(spark, base)
+    return summaries.model_risk_count_check(t.model_risk, t.geolocation, t.trucks)
+
+
+def city_risk_count_check(spark: SparkSession, base: str) -> DataFrame:
+    """Reported against computed risky-event counts per city name."""
+    t = _t(spark, base)
+    return summaries.city_risk_count_check(t.city_risk, t.geolocation)
+
+
+def event_type_count_check(spark: SparkSession, base: str) -> DataFrame:
+    """Reported against computed counts per risky event label."""
+    t = _t(spark, base)
+    return summaries.event_type_count_check(t.event_type_counts, t.geolocation)
+
+
 # Fleet reports
 
 

@@ -76,24 +76,20 @@ def truck_mpg(fuel_log: DataFrame) -> DataFrame:
     )
 
 
-def risk_count_check(driver_risk: DataFrame, geo: DataFrame) -> DataFrame:
-    """Reported risky-event counts beside those counted from the feed, per driver.
+def count_check(reported: DataFrame, computed: DataFrame, key: str) -> DataFrame:
+    """Reported counts beside counts computed from the feed, one row per non-NULL ``key``.
 
-    ``computed_count`` is 0 for a driver with no risky observation; ``matches`` is true only when
-    a reported count exists and equals the computed one.
+    ``reported`` and ``computed`` have ``key`` and ``risky_event_count`` with at most one row
+    per key. ``computed_count`` is 0 for a key with no risky observation; ``difference`` is
+    computed minus reported (NULL without a reported count); ``matches`` is true only when a
+    reported count exists and equals the computed one.
     """
-    reported = driver_risk.filter(F.col("driverid").isNotNull()).select(
-        "driverid", F.col("risky_event_count").alias("reported_count")
-    )
-    computed = (
-        driver_risk_counts(geo)
-        .filter(F.col("driverid").isNotNull())
-        .select("driverid", F.col("risky_event_count").alias("computed_count"))
-    )
-    joined = reported.join(computed, "driverid", "full_outer")
+    left = reported.filter(F.col(key).isNotNull()).select(key, F.col("risky_event_count").alias("reported_count"))
+    right = computed.filter(F.col(key).isNotNull()).select(key, F.col("risky_event_count").alias("computed_count"))
+    joined = left.join(right, key, "full_outer")
     computed_count = F.coalesce(F.col("computed_count"), F.lit(0).cast("long"))
     return joined.select(
-        "driverid",
+        key,
         "reported_count",
         computed_count.alias("computed_count"),
         (computed_count - F.col("reported_count").cast("long")).alias("difference"),
@@ -101,6 +97,26 @@ def risk_count_check(driver_risk: DataFrame, geo: DataFrame) -> DataFrame:
     )
 
 
+def risk_count_check(driver_risk: DataFrame, geo: DataFrame) -> DataFrame:
+    """Reported risky-event counts beside those counted from the feed, per driver."""
+    return count_check(driver_risk, driver_risk_counts(geo), "driverid")
+
+
+def model_risk_count_check(model_risk: DataFrame, geo: DataFrame, trucks: DataFrame) -> DataFrame:
+    """Reported risky-event counts per model beside those counted through the trucks rows."""
+    return count_check(model_risk, model_risk_counts(geo, trucks), "model")
+
+
+def city_risk_count_check(city_risk: DataFrame, geo: DataFrame) -> DataFrame:
+    """Reported risky-event counts per city name beside those counted from the feed."""
+    return count_check(city_risk, city_risk_counts(geo), "city")
+
+
+def event_type_count_check(event_type_counts: DataFrame, geo: DataFrame) -> DataFrame:
+    """Reported counts per risky label beside those counted from the feed."""
+    return count_check(event_type_counts, event_type_risk_counts(geo), "event")
+
+
 def fleet_mpg_by_model(fuel_log: DataFrame) -> DataFrame:
     """Current-period drivers, miles, gas and miles per gallon per truck model.
 

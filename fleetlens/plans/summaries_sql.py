@@ -1,6 +1,6 @@
 """DuckDB reference SQL of the summary tables."""
 
-from fleetlens.plans.common_sql import DRIVER_MPG, DRIVER_RISK_D, TRUCKS_D, safe_ratio, with_ctes
+from fleetlens.plans.common_sql import DRIVER_MPG, TRUCKS_D, safe_ratio, with_ctes
 
 DRIVER_RISK_COUNTS_SQL = """
 SELECT driverid, count(*) AS risky_event_count FROM geolocation WHERE event_ind = 1 GROUP BY driverid"""
@@ -25,20 +25,27 @@ SELECT truckid,
        CASE WHEN sum(Miles) IS NULL THEN NULL ELSE {safe_ratio("sum(Miles)", "sum(Gas)")} END AS avg_mpg
 FROM fuel_log GROUP BY truckid"""
 
-RISK_COUNT_CHECK_SQL = with_ctes(
-    [
-        DRIVER_RISK_D,
-        "rep AS (SELECT driverid, risky_event_count AS reported_count FROM driver_risk_d WHERE driverid IS NOT NULL)",
-        """comp AS (SELECT driverid, count(*) AS computed_count FROM geolocation
-          WHERE event_ind = 1 AND driverid IS NOT NULL GROUP BY driverid)""",
-    ],
-    """SELECT coalesce(r.driverid, c.driverid) AS driverid,
+
+
+def count_check_sql(reported: str, computed: str, key: str) -> str:
+    """Reported beside computed counts, joined on ``key``."""
+    return f"""WITH rep AS (SELECT {key}, risky_event_count AS reported_count FROM ({reported}) WHERE {key} IS NOT NULL),
+comp AS (SELECT {key}, risky_event_count AS computed_count FROM ({computed}) WHERE {key} IS NOT NULL)
+SELECT coalesce(r.{key}, c.{key}) AS {key},
        r.reported_count,
        coalesce(c.computed_count, 0) AS computed_count,
        coalesce(c.computed_count, 0) - r.reported_count AS difference,
        coalesce(r.reported_count = coalesce(c.computed_count, 0), false) AS matches
-FROM rep r FULL OUTER JOIN comp c ON r.driverid = c.driverid""",
-)
+FROM rep r FULL OUTER JOIN comp c ON r.{key} = c.{key}"""
+
+
+RISK_COUNT_CHECK_SQL = count_check_sql("SELECT DISTINCT * FROM driver_risk", DRIVER_RISK_COUNTS_SQL, "driverid")
+
+MODEL_RISK_COUNT_CHECK_SQL = count_check_sql("SELECT * FROM model_risk", MODEL_RISK_COUNTS_SQL, "model")
+
+CITY_RISK_COUNT_CHECK_SQL = count_check_sql("SELECT * FROM city_risk", CITY_RISK_COUNTS_SQL, "city")
+
+EVENT_TYPE_COUNT_CHECK_SQL = count_check_sql("SELECT * FROM event_type_counts", EVENT_TYPE_RISK_COUNTS_SQL, "event")
 
 FLEET_MPG_BY_MODEL_SQL = f"""
 SELECT model, count(DISTINCT driverid) AS drivers,

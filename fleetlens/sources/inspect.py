@@ -25,22 +25,32 @@ def table_preview(df: DataFrame, order_by: str, n: int = 3) -> DataFrame:
     return df.orderBy(F.col(order_by).asc_nulls_last()).limit(n)
 
 
-def feed_profile(geo: DataFrame) -> DataFrame:
-    """Size, distinct drivers and trucks, and the sorted distinct event labels of the feed.
-
-    The label list is gathered from the distinct labels only, a small vocabulary.
+def table_profile(
+    df: DataFrame,
+    distinct_counts: Mapping[str, str],
+    labels: tuple[str, str] | None = None,
+) -> DataFrame:
+    """One row: ``row_count``, ``column_count``, a distinct count per named column and,
+    optionally, the sorted distinct non-NULL values of one categorical column.
+
+    ``distinct_counts`` maps output names to columns. The value list is gathered from the
+    column's distinct values only, so it is meant for small vocabularies such as labels.
     """
-    totals = geo.agg(
+    totals = df.agg(
         F.count(F.lit(1)).alias("row_count"),
-        F.count_distinct("driverid").alias("distinct_drivers"),
-        F.count_distinct("truckid").alias("distinct_trucks"),
+        *[F.count_distinct(col).alias(name) for name, col in distinct_counts.items()],
     )
-    labels = geo.filter(F.col("event").isNotNull()).select("event").distinct()
-    label_list = labels.select(F.sort_array(F.collect_list("event"))).scalar()
-    return totals.select(
-        "row_count",
-        F.lit(len(geo.columns)).alias("column_count"),
-        "distinct_drivers",
-        "distinct_trucks",
-        F.coalesce(label_list, F.array().cast("array<string>")).alias("event_labels"),
+    out = [F.col("row_count"), F.lit(len(df.columns)).alias("column_count"), *[F.col(n) for n in distinct_counts]]
+    if labels:
+        name, col = labels
+        values = df.filter(F.col(col).isNotNull()).select(col).distinct()
+        value_list = values.select(F.sort_array(F.collect_list(col))).scalar()
+        out.append(F.coalesce(value_list, F.array().cast("array<string>")).alias(name))
+    return totals.select(*out)
+
+
+def feed_profile(geo: DataFrame) -> DataFrame:
+    """Size, distinct drivers and trucks, and the sorted distinct event labels of the feed."""
+    return table_profile(
+        geo, {"distinct_drivers": "driverid", "distinct_trucks": "truckid"}, ("event_labels", "event")
     )

@@ -20,6 +20,9 @@ CASES = {
     "truck_mpg": (jobs.truck_mpg, summaries_sql.TRUCK_MPG_SQL),
     "fleet_mpg_by_model": (jobs.fleet_mpg_by_model, summaries_sql.FLEET_MPG_BY_MODEL_SQL),
     "risk_count_check": (jobs.risk_count_check, summaries_sql.RISK_COUNT_CHECK_SQL),
+    "model_risk_count_check": (jobs.model_risk_count_check, summaries_sql.MODEL_RISK_COUNT_CHECK_SQL),
+    "city_risk_count_check": (jobs.city_risk_count_check, summaries_sql.CITY_RISK_COUNT_CHECK_SQL),
+    "event_type_count_check": (jobs.event_type_count_check, summaries_sql.EVENT_TYPE_COUNT_CHECK_SQL),
     "driver_ranking": (jobs.driver_ranking, reports_sql.DRIVER_RANKING_SQL),
     "model_performance": (jobs.model_performance, reports_sql.MODEL_PERFORMANCE_SQL),
     "geo_hotspots": (jobs.geo_hotspots, reports_sql.GEO_HOTSPOTS_SQL),

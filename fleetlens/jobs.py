@@ -383,10 +383,12 @@ def driver_profile(spark: SparkSession, base: str) -> DataFrame:
 
 
 def risk_components(spark: SparkSession, base: str) -> DataFrame:
+    """The three risk-factor components per profile row."""
     return risk.risk_components(_scored(_t(spark, base)))
 
 
 def risk_factor(spark: SparkSession, base: str) -> DataFrame:
+    """Raw component sum, clipped and rounded risk factor, and level per profile row."""
     return risk.risk_factor(_scored(_t(spark, base)))
 
 
@@ -398,42 +400,52 @@ def comprehensive_risk(spark: SparkSession, base: str) -> DataFrame:
 
 
 def model_penalties(spark: SparkSession, base: str) -> DataFrame:
+    """Reported events and model penalty per truck model, highest penalty first."""
     return risk.model_penalties(_scored(_t(spark, base)))
 
 
 def top_drivers_by_events(spark: SparkSession, base: str) -> DataFrame:
+    """The five profile rows with most reported risky events."""
     return risk.top_drivers_by_events(_scored(_t(spark, base)))
 
 
 def top_drivers_by_fuel_penalty(spark: SparkSession, base: str) -> DataFrame:
+    """The five profile rows with the largest fuel penalty."""
     return risk.top_drivers_by_fuel_penalty(_scored(_t(spark, base)))
 
 
 def top_drivers_by_risk_factor(spark: SparkSession, base: str) -> DataFrame:
+    """The five profile rows with the highest risk factor."""
     return risk.top_drivers_by_risk_factor(_scored(_t(spark, base)))
 
 
 def largest_fuel_deviation(spark: SparkSession, base: str) -> DataFrame:
+    """The profile row whose current MPG deviates most from its history."""
     return risk.largest_fuel_deviation(_scored(_t(spark, base)))
 
 
 def risk_level_distribution(spark: SparkSession, base: str) -> DataFrame:
+    """Rows and share of rows per risk level."""
     return risk.risk_level_distribution(_scored(_t(spark, base)))
 
 
 def risk_summary(spark: SparkSession, base: str) -> DataFrame:
+    """One-row summary of the risk factor run."""
     return risk.risk_summary(_scored(_t(spark, base)))
 
 
 def risk_watchlist(spark: SparkSession, base: str) -> DataFrame:
+    """High-risk profile rows, highest factor first."""
     return risk.risk_watchlist(_scored(_t(spark, base)))
 
 
 def dual_concern_watchlist(spark: SparkSession, base: str) -> DataFrame:
+    """Profile rows both high risk and under a fuel alert."""
     return risk.dual_concern_watchlist(_scored(_t(spark, base)))
 
 
 def explain_driver(spark: SparkSession, base: str) -> DataFrame:
+    """Driver A7's risk-factor components, raw sum and factor."""
     return risk.explain_driver(_scored(_t(spark, base)))
 
 
@@ -441,18 +453,22 @@ def explain_driver(spark: SparkSession, base: str) -> DataFrame:
 
 
 def behavior_score(spark: SparkSession, base: str) -> DataFrame:
+    """Reported risky events scaled 0-100 per driver."""
     return composite.behavior_score(_t(spark, base).driver_risk)
 
 
 def efficiency_score(spark: SparkSession, base: str) -> DataFrame:
+    """Current MPG scored 0 (best) to 100 (worst)."""
     return composite.efficiency_score(_driver_mpg(_t(spark, base)))
 
 
 def geo_risk_score(spark: SparkSession, base: str) -> DataFrame:
+    """Risky observations, cities and a 0-100 location score per driver."""
     return composite.geo_risk_score(_t(spark, base).geolocation)
 
 
 def vehicle_risk_score(spark: SparkSession, base: str) -> DataFrame:
+    """Each driver's model scored 0-100 by its reported risk."""
     t = _t(spark, base)
     return composite.vehicle_risk_score(t.trucks, t.model_risk)
 
@@ -464,14 +480,17 @@ def composite_risk(spark: SparkSession, base: str) -> DataFrame:
 
 
 def composite_extremes(spark: SparkSession, base: str) -> DataFrame:
+    """The ten highest and ten lowest composite scores."""
     return composite.composite_extremes(_composite(_t(spark, base)))
 
 
 def composite_distribution(spark: SparkSession, base: str) -> DataFrame:
+    """Composite-score rows per risk category."""
     return composite.composite_distribution(_composite(_t(spark, base)))
 
 
 def composite_stats(spark: SparkSession, base: str) -> DataFrame:
+    """Mean, extremes and spread of the composite score."""
     return composite.composite_stats(_composite(_t(spark, base)))
 
 

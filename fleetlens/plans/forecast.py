@@ -33,7 +33,7 @@ LABEL = "fleet_mpg"
 MAX_ITER = 100
 REG_PARAM = 0.1
 ELASTIC_NET_PARAM = 0.5
-TOLERANCE = 1e-10
+TOLERANCE = 1e-6
 
 
 def lag_features(monthly: DataFrame) -> DataFrame:

@@ -188,14 +188,14 @@ def nightly_run(
     export = export_root.rstrip("/")
     mpg = summaries.driver_mpg(t["fuel_log"])
     history = fuel.mpg_history(timeseries.unpivot_months(t["trucks"]))
-    warnings = fuel.fuel_warnings(mpg, history)
+    warnings = materialize(fuel.fuel_warnings(mpg, history))
     export_fuel_warnings(warnings, f"{export}/fuel_warnings")
-    steps.append(("fuel_warnings", spark.read.option("header", "true").csv(f"{export}/fuel_warnings").count()))
-    scored = risk.scored_profile(t["driver_risk"], warnings, t["model_risk"], t["city_risk"], t["geolocation"])
-    export_comprehensive_risk(scored, f"{export}/comprehensive_risk")
-    steps.append(
-        ("comprehensive_risk", spark.read.option("header", "true").csv(f"{export}/comprehensive_risk").count())
+    steps.append(("fuel_warnings", warnings.count()))
+    scored = materialize(
+        risk.scored_profile(t["driver_risk"], warnings, t["model_risk"], t["city_risk"], t["geolocation"])
     )
+    export_comprehensive_risk(scored, f"{export}/comprehensive_risk")
+    steps.append(("comprehensive_risk", scored.count()))
     scores = composite.composite_risk(t["driver_risk"], mpg, t["geolocation"], t["trucks"], t["model_risk"])
     saved_scores = save_composite_risk(spark, scores, table_root, f"{export}/driver_risk_scores")
     steps.append(("composite_risk", saved_scores.count()))

@@ -68,10 +68,11 @@ def driver_history_stats(history: DataFrame) -> DataFrame:
     into model and fleet statistics, so the wide history is reshaped and scanned once for all
     three baselines. Quartiles interpolate linearly at position q*(n-1); a driver's group holds
     one value per month, so the exact percentile buffer stays small. ``model`` is the driver's
-    trucks model (one trucks row per driver).
+    trucks model (one trucks row per driver), kept when the history carries one.
     """
+    model = [F.first("model").alias("model")] if "model" in history.columns else []
     return history.groupBy("driverid").agg(
-        F.first("model").alias("model"),
+        *model,
         F.count("mpg").alias("n"),
         F.sum("mpg").alias("total"),
         (F.var_pop("mpg") * F.count("mpg")).alias("m2"),

@@ -153,8 +153,19 @@ def fleet_baseline_from_stats(stats: DataFrame) -> DataFrame:
 
 
 def model_baseline(history: DataFrame) -> DataFrame:
-    """Historical MPG mean and sample spread per non-NULL model over all its driver-months (4dp)."""
-    return model_baseline_from_stats(driver_history_stats(history))
+    """Historical MPG mean and sample spread per non-NULL model over all its driver-months (4dp).
+
+    Computed straight from the driver-months; ``fuel_deviation_full`` pools the same figures from
+    per-driver statistics it already holds.
+    """
+    return (
+        history.filter(F.col("model").isNotNull())
+        .groupBy("model")
+        .agg(
+            round_half_even(F.avg("mpg"), 4).alias("model_mean"),
+            round_half_even(F.stddev_samp("mpg"), 4).alias("model_std"),
+        )
+    )
 
 
 def fleet_baseline(history: DataFrame) -> DataFrame:

@@ -63,7 +63,7 @@ def driver_ranking(driver_risk: DataFrame, driver_mpg: DataFrame, trucks: DataFr
         "risky_event_count",
         "avg_mpg",
         F.rank().over(rank_order).cast("int").alias("performance_rank"),
-    )
+    ).orderBy("performance_rank", F.col("driverid").asc())
 
 
 def model_performance(

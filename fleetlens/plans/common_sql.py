@@ -1,6 +1,6 @@
-"""Shared pieces of the DuckDB reference SQL that states what the fleet jobs return.
+"""Shared pieces of the DuckDB expected-result SQL that states what the fleet jobs return.
 
-The reference SQL reads the fleet tables registered as views under their own names. Rounding and
+The expected-result SQL reads the fleet tables registered as views under their own names. Rounding and
 division rules are spelled out so that DuckDB computes what the Spark jobs compute:
 
 * half-up rounding of a double reads it as a 12-place decimal first (Spark reads the double's

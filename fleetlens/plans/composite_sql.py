@@ -1,4 +1,4 @@
-"""DuckDB reference SQL of the 0-to-100 composite score jobs."""
+"""DuckDB expected-result SQL of the 0-to-100 composite score jobs."""
 
 from fleetlens.plans.common_sql import DRIVER_MPG, DRIVER_RISK_D, TRUCKS_D, int_part, safe_ratio, with_ctes
 from fleetlens.plans.risk_sql import RISK_CTES

@@ -1,4 +1,4 @@
-"""DuckDB reference SQL of the fuel anomaly jobs."""
+"""DuckDB expected-result SQL of the fuel anomaly jobs."""
 
 from fleetlens.plans.common_sql import DRIVER_MPG, HISTORY, LONG, TRUCKS_D, half_even, ieee_ratio, with_ctes
 

@@ -1,4 +1,4 @@
-"""DuckDB reference SQL of the fleet reports (the approximate-quantile report has none)."""
+"""DuckDB expected-result SQL of the fleet reports (the approximate-quantile report has none)."""
 
 from fleetlens.plans.common_sql import DRIVER_MPG, DRIVER_RISK_D, TRUCKS_D, half_up, with_ctes
 

@@ -1,4 +1,4 @@
-"""DuckDB reference SQL of the 1-to-10 risk factor jobs."""
+"""DuckDB expected-result SQL of the 1-to-10 risk factor jobs."""
 
 from fleetlens.plans.common_sql import DRIVER_RISK_D, half_even, safe_ratio, with_ctes
 from fleetlens.plans.fuel_sql import FUEL_WARNINGS_CTES

@@ -1,4 +1,4 @@
-"""DuckDB reference SQL of the summary tables."""
+"""DuckDB expected-result SQL of the summary tables."""
 
 from fleetlens.plans.common_sql import DRIVER_MPG, TRUCKS_D, safe_ratio, with_ctes
 

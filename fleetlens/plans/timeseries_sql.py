@@ -1,4 +1,4 @@
-"""DuckDB reference SQL of the monthly time series and trend reports."""
+"""DuckDB expected-result SQL of the monthly time series and trend reports."""
 
 from fleetlens.plans.common_sql import FLEET_MONTHLY, LONG, SERIES, TRUCKS_D, half_up, safe_ratio, with_ctes
 

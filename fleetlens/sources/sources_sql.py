@@ -1,4 +1,4 @@
-"""DuckDB reference SQL of the source and load-check jobs."""
+"""DuckDB expected-result SQL of the source and load-check jobs."""
 
 from fleetlens.sources.schemas import FLEET_TABLES
 

@@ -1,4 +1,4 @@
-"""DuckDB reference SQL of the final state of the streaming jobs."""
+"""DuckDB expected-result SQL of the final state of the streaming jobs."""
 
 from fleetlens.plans.common_sql import with_ctes
 from fleetlens.plans.risk_sql import LAST_LOCATION

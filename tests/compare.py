@@ -49,10 +49,10 @@ def _close(a, b) -> bool:
     return a == b
 
 
-def assert_same_rows(spark_rows: list[tuple], oracle_rows: list[tuple], context: str = "") -> None:
+def assert_same_rows(spark_rows: list[tuple], expected_rows: list[tuple], context: str = "") -> None:
     """Equal as multisets; doubles equal within a relative 1e-9."""
-    assert len(spark_rows) == len(oracle_rows), f"{context}: {len(spark_rows)} rows against {len(oracle_rows)}"
+    assert len(spark_rows) == len(expected_rows), f"{context}: {len(spark_rows)} rows against {len(expected_rows)}"
     left = sorted(spark_rows, key=lambda r: repr(tuple(_norm(v) for v in r)))
-    right = sorted(oracle_rows, key=lambda r: repr(tuple(_norm(v) for v in r)))
+    right = sorted(expected_rows, key=lambda r: repr(tuple(_norm(v) for v in r)))
     for a, b in zip(left, right):
         assert len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b)), f"{context}: {a} != {b}"

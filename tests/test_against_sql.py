@@ -1,4 +1,4 @@
-"""Each job's rows equal those stated by its DuckDB reference SQL, on regular and odd tables."""
+"""Each job's rows equal those stated by its DuckDB expected-result SQL, on regular and odd tables."""
 
 from __future__ import annotations
 

@@ -33,20 +33,19 @@ def table_profile(
     """One row: ``row_count``, ``column_count``, a distinct count per named column and,
     optionally, the sorted distinct non-NULL values of one categorical column.
 
-    ``distinct_counts`` maps output names to columns. The value list is gathered from the
-    column's distinct values only, so it is meant for small vocabularies such as labels.
+    ``distinct_counts`` maps output names to columns. Everything comes from one pass; the value
+    list is a set merged map-side, so it is meant for small vocabularies such as labels.
     """
-    totals = df.agg(
+    aggregates = [
         F.count(F.lit(1)).alias("row_count"),
         *[F.count_distinct(col).alias(name) for name, col in distinct_counts.items()],
-    )
+    ]
     out = [F.col("row_count"), F.lit(len(df.columns)).alias("column_count"), *[F.col(n) for n in distinct_counts]]
     if labels:
         name, col = labels
-        values = df.filter(F.col(col).isNotNull()).select(col).distinct()
-        value_list = values.select(F.sort_array(F.collect_list(col))).scalar()
-        out.append(F.coalesce(value_list, F.array().cast("array<string>")).alias(name))
-    return totals.select(*out)
+        aggregates.append(F.sort_array(F.collect_set(col)).alias(name))
+        out.append(F.col(name))
+    return df.agg(*aggregates).select(*out)
 
 
 def feed_profile(geo: DataFrame) -> DataFrame:

@@ -45,5 +45,9 @@ def materialize(df: DataFrame) -> DataFrame:
     one it is cached.
     """
     if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
+        # Persist first so that writing the checkpoint does not compute the frame a second time.
+        cached = df.persist()
+        written = cached.checkpoint(eager=True)
+        cached.unpersist()
+        return written
     return df.cache()

@@ -61,35 +61,23 @@ def mpg_history(long: DataFrame) -> DataFrame:
     )
 
 
-def driver_history_stats(history: DataFrame) -> DataFrame:
-    """One row per driver of the history: the sufficient statistics of its non-NULL MPG.
-
-    ``n``, ``total`` and ``m2`` (sum of squared deviations from the driver's mean) merge exactly
-    into model and fleet statistics, so the wide history is reshaped and scanned once for all
-    three baselines. Quartiles interpolate linearly at position q*(n-1); a driver's group holds
-    one value per month, so the exact percentile buffer stays small. ``model`` is the driver's
-    trucks model (one trucks row per driver), kept when the history carries one.
+def driver_baseline(history: DataFrame, fence: float = 1.5) -> DataFrame:
+    """Each driver's historical MPG profile, rounded to 4dp, with interquartile fences.
+
+    Quartiles interpolate linearly at position q*(n-1). A driver's group is one value per month,
+    so the exact percentile buffer per driver stays small.
     """
-    model = [F.first("model").alias("model")] if "model" in history.columns else []
-    return history.groupBy("driverid").agg(
-        *model,
-        F.count("mpg").alias("n"),
-        F.sum("mpg").alias("total"),
-        (F.var_pop("mpg") * F.count("mpg")).alias("m2"),
-        F.avg("mpg").alias("mean"),
-        F.stddev_samp("mpg").alias("std"),
+    stats = history.groupBy("driverid").agg(
+        F.avg("mpg").alias("m"),
+        F.stddev_samp("mpg").alias("s"),
         F.min("mpg").alias("lo"),
         F.max("mpg").alias("hi"),
         F.percentile(F.col("mpg"), F.array(F.lit(0.5), F.lit(0.25), F.lit(0.75))).alias("q"),
     )
-
-
-def baseline_from_stats(stats: DataFrame, fence: float = 1.5) -> DataFrame:
-    """Each driver's historical MPG profile, rounded to 4dp, with interquartile fences."""
     rounded = stats.select(
         "driverid",
-        round_half_even(F.col("mean"), 4).alias("hist_mean"),
-        round_half_even(F.col("std"), 4).alias("hist_std"),
+        round_half_even(F.col("m"), 4).alias("hist_mean"),
+        round_half_even(F.col("s"), 4).alias("hist_std"),
         round_half_even(F.col("lo"), 4).alias("hist_min"),
         round_half_even(F.col("hi"), 4).alias("hist_max"),
         round_half_even(F.col("q")[0], 4).alias("hist_median"),
@@ -106,58 +94,8 @@ def baseline_from_stats(stats: DataFrame, fence: float = 1.5) -> DataFrame:
     )
 
 
-def driver_baseline(history: DataFrame, fence: float = 1.5) -> DataFrame:
-    """Each driver's historical MPG profile, rounded to 4dp, with interquartile fences."""
-    return baseline_from_stats(driver_history_stats(history), fence)
-
-
-def _pooled(stats: DataFrame, group: list[str]) -> DataFrame:
-    """Pooled mean and sample spread per ``group`` from per-driver sufficient statistics.
-
-    The pooled sum of squared deviations is ``sum(m2_i) + sum(n_i * mean_i^2) - N * mean^2``
-    rewritten in the stable form ``sum(m2_i + n_i * (mean_i - mean)^2)``, which needs the pooled
-    mean first: a small aggregate per group, then one more pass over the driver rows.
-    """
-    known = stats.filter(F.col("n") > 0)
-    means = known.groupBy(*group).agg(
-        F.sum("n").alias("pn"), (F.sum("total") / F.sum("n")).alias("pmean")
-    )
-    if group:
-        rows = known.join(means, group)
-    else:
-        pooled_mean = global_scalar(means, F.struct("pn", "pmean"))
-        rows = known.withColumns({"pn": pooled_mean["pn"], "pmean": pooled_mean["pmean"]})
-    spread = F.col("m2") + F.col("n") * (F.col("mean") - F.col("pmean")) * (F.col("mean") - F.col("pmean"))
-    return rows.groupBy(*group).agg(
-        F.first("pmean").alias("mean"),
-        F.sqrt(F.try_divide(F.sum(spread), (F.first("pn") - 1).cast("double"))).alias("std"),
-        F.first("pn").alias("pn"),
-    ).withColumn("std", F.when(F.col("pn") > 1, F.col("std")))
-
-
-def model_baseline_from_stats(stats: DataFrame) -> DataFrame:
-    """Historical MPG mean and sample spread per non-NULL model over all its driver-months (4dp)."""
-    pooled = _pooled(stats.filter(F.col("model").isNotNull()), ["model"])
-    models = stats.filter(F.col("model").isNotNull()).select("model").distinct()
-    return models.join(pooled, "model", "left").select(
-        "model",
-        round_half_even(F.col("mean"), 4).alias("model_mean"),
-        round_half_even(F.col("std"), 4).alias("model_std"),
-    )
-
-
-def fleet_baseline_from_stats(stats: DataFrame) -> DataFrame:
-    """Unrounded fleet-wide MPG mean and sample spread over all driver-months."""
-    pooled = _pooled(stats, [])
-    return pooled.select(F.col("mean").alias("fleet_mean"), F.col("std").alias("fleet_std"))
-
-
 def model_baseline(history: DataFrame) -> DataFrame:
-    """Historical MPG mean and sample spread per non-NULL model over all its driver-months (4dp).
-
-    Computed straight from the driver-months; ``fuel_deviation_full`` pools the same figures from
-    per-driver statistics it already holds.
-    """
+    """Historical MPG mean and sample spread per non-NULL model over all its driver-months (4dp)."""
     return (
         history.filter(F.col("model").isNotNull())
         .groupBy("model")
@@ -176,14 +114,14 @@ def fleet_baseline(history: DataFrame) -> DataFrame:
 def fuel_deviation_full(driver_mpg: DataFrame, history: DataFrame) -> DataFrame:
     """Current rows with every baseline attached and the five deviation measures.
 
-    The per-driver history statistics are materialized once (one row per driver) and feed the
-    driver, model and fleet baselines, so the wide history is read once.
+    The history feeds three baselines, so it is materialized once: the wide table is reshaped
+    and de-duplicated one time instead of three.
     """
-    stats = materialize(driver_history_stats(history))
-    fleet = global_scalar(fleet_baseline_from_stats(stats), F.struct("fleet_mean", "fleet_std"))
+    history = materialize(history.select("driverid", "model", "mpg"))
+    fleet = global_scalar(fleet_baseline(history), F.struct("fleet_mean", "fleet_std"))
     fleet_mean, fleet_std = fleet["fleet_mean"], fleet["fleet_std"]
-    current = driver_mpg.join(baseline_from_stats(stats), "driverid", "left").join(
-        model_baseline_from_stats(stats), "model", "left"
+    current = driver_mpg.join(driver_baseline(history), "driverid", "left").join(
+        model_baseline(history), "model", "left"
     )
     gap_personal = F.col("avg_mpg") - F.col("hist_mean")
     gap_model = F.col("avg_mpg") - F.col("model_mean")

@@ -8,7 +8,6 @@ fresh folder per run (see ``fleetlens.sources.locations``).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fleetlens.operators.aggregates import materialize
 from fleetlens.plans import composite, forecast, fuel, reports, risk, runs, summaries, timeseries

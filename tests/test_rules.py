@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime
 import math
 
-import pytest
 from pyspark.sql import functions as F
 
 from fleetlens.functions.numeric import ieee_ratio, int_part, ratio, round_half_even, round_half_up

@@ -67,3 +67,35 @@ def test_one_row_per_reported_driver_without_fuel_fanout(spark):
     assert scores.count() >= reported
     if fuel_rows == 0:
         assert scores.count() == reported
+
+
+profiles = st.lists(
+    st.tuples(
+        st.one_of(st.none(), st.integers(min_value=0, max_value=500)),
+        st.one_of(st.none(), st.floats(min_value=-50, max_value=50), st.just(float("inf")), st.just(float("-inf"))),
+        st.one_of(st.none(), st.integers(min_value=0, max_value=500)),
+    ),
+    min_size=1,
+    max_size=10,
+)
+
+
+@SETTINGS
+@given(profiles)
+def test_risk_factor_stays_in_range(spark, data):
+    from fleetlens.plans import risk
+
+    df = spark.createDataFrame(
+        [(f"A{i}", *row, "NORMAL") for i, row in enumerate(data)],
+        "driverid string, risky_event_count int, z_score_personal double, model_risky_events bigint, alert_level string",
+    )
+    top_events = max([r[0] for r in data if r[0] is not None], default=None)
+    top_model = max([r[2] for r in data if r[2] is not None], default=None)
+    scored = risk.with_risk_factor(df, F.lit(top_events).cast("int"), F.lit(top_model).cast("bigint"))
+    for row in scored.collect():
+        assert 0.0 <= row.fuel_penalty <= 2.0 and 0.0 <= row.model_penalty <= 1.0
+        if row.risk_factor is not None:
+            assert 1.0 <= row.risk_factor <= 10.0
+            assert row.risk_level in ("HIGH RISK", "MEDIUM RISK", "LOW RISK")
+        else:
+            assert row.risk_level == "LOW RISK" and row.high_risk_flag is False

@@ -13,7 +13,7 @@ from fleetlens.operators.aggregates import materialize
 from fleetlens.plans import composite, forecast, fuel, reports, risk, runs, summaries, timeseries
 from fleetlens.sources import catalog, files, inspect, locations
 from fleetlens.sources.schemas import FLEET_TABLES
-from fleetlens.sources.tables import FleetTables, read_table
+from fleetlens.sources.tables import FleetTables, read_table, table_path
 from fleetlens.streaming import feed
 
 
@@ -183,12 +183,11 @@ def fleet_overview(spark: SparkSession, base: str) -> DataFrame:
 
 
 def fleet_reports(spark: SparkSession, base: str) -> DataFrame:
-    """Land and register the tables, then print the ten reports read through the catalog."""
-    t = _t(spark, base)
-    root = _run_dir(spark, "fleet_reports")
-    sources = {name: t.table(name) for name in FLEET_TABLES}
-    catalog.land_tables(spark, sources, f"{root}/landed").collect()
-    catalog.register_tables(spark, "fleet_analytics", f"{root}/landed", FLEET_TABLES)
+    """Print the ten reports read through the catalog.
+
+    The table folder is registered in database fleet_analytics in place, without a copy.
+    """
+    catalog.register_locations(spark, "fleet_analytics", {name: table_path(base, name) for name in FLEET_TABLES})
     r = runs.registered_tables(spark, "fleet_analytics")
     frames = runs.fleet_report_frames(
         r["trucks"], r["geolocation"], r["fuel_log"], r["driver_risk"], r["model_risk"], r["city_risk"]

@@ -72,23 +72,27 @@ def land_tables(
     return out
 
 
-def register_tables(
-    spark: SparkSession, database: str, landed_root: str, names: Sequence[str]
-) -> DataFrame:
-    """Create ``database`` if absent and (re)register each landed folder under its name.
+def register_locations(spark: SparkSession, database: str, locations: Mapping[str, str]) -> DataFrame:
+    """Create ``database`` if absent and (re)register each ``name -> folder`` as a Parquet table.
 
-    Registration only points at the landed files: nothing is copied or changed, and running it
-    twice gives the same catalog state.
+    Registration only points at the files: nothing is copied or changed, and running it twice
+    gives the same catalog state.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    for name in names:
-        qualified = f"`{database}`.`{name}`"
-        spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-        spark.catalog.createTable(f"{database}.{name}", path=landed_path(landed_root, name), source="parquet")
-    rows = [(database, name.lower()) for name in names]
+    for name, path in locations.items():
+        spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
+        spark.catalog.createTable(f"{database}.{name}", path=path, source="parquet")
+    rows = [(database, name.lower()) for name in locations]
     return spark.createDataFrame(rows, "database string, table_name string")
 
 
+def register_tables(
+    spark: SparkSession, database: str, landed_root: str, names: Sequence[str]
+) -> DataFrame:
+    """Register each landed folder ``landed_root/<name>`` under its name in ``database``."""
+    return register_locations(spark, database, {name: landed_path(landed_root, name) for name in names})
+
+
 def publish_table(spark: SparkSession, df: DataFrame, name: str, root: str) -> DataFrame:
     """Write ``df`` as a new version of table ``name`` and swap the table onto it.
 

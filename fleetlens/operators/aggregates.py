@@ -1,31 +1,10 @@
-"""Aggregate building blocks that stay partial-aggregatable (map-side combine).
-
-None of these gathers a group's rows in one place: each keeps a fixed-size buffer per group,
-so a key holding a large share of the rows is reduced on the map side before any shuffle.
-"""
+"""Scalars over whole frames, and frames computed once for several uses."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
 
-def latest_non_null(value: str, order: str) -> Column:
-    """The value of ``value`` on the row with the largest ``order`` among rows where it is not NULL."""
-    return F.max_by(F.col(value), F.when(F.col(value).isNotNull(), F.col(order)))
-
-
-def most_frequent(df: DataFrame, keys: Sequence[str], value: str, alias: str) -> DataFrame:
-    """Per ``keys``, the non-NULL ``value`` seen on most rows; ties go to the smallest value.
-
-    Counts are taken per ``(keys, value)`` first, then the winner is the minimum of
-    ``(-count, value)``. Groups whose values are all NULL get NULL.
-    """
-    counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
-    ordering = F.when(F.col(value).isNotNull(), F.struct((-F.col("_n")).alias("n"), F.col(value).alias("v")))
-    return counts.groupBy(*keys).agg(F.min_by(F.col(value), ordering).alias(alias))
+from fleetlens.sources.locations import staged
 
 
 def global_scalar(df: DataFrame, agg: Column) -> Column:
@@ -38,16 +17,5 @@ def global_scalar(df: DataFrame, agg: Column) -> Column:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of a small frame that several actions reuse.
-
-    With a checkpoint folder configured (shared storage on a cluster) the frame is written there
-    and read back, so a lost executor does not force recomputation from the raw tables; without
-    one it is cached.
-    """
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        # Persist first so that writing the checkpoint does not compute the frame a second time.
-        cached = df.persist()
-        written = cached.checkpoint(eager=True)
-        cached.unpersist()
-        return written
-    return df.cache()
+    """Compute a small frame that several actions reuse once, as a table in the shared folder."""
+    return staged(df, "materialized")

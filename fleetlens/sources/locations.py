@@ -3,7 +3,9 @@
 Both are read from the session so that a cluster's shared storage is used:
 
 * outputs go under ``fleetlens.output.dir`` when set, else under ``spark.sql.warehouse.dir``;
-* checkpoints go under ``spark.checkpoint.dir`` when set, else under the output root.
+* checkpoints and staged tables go under the session's checkpoint folder. A session without one
+  may use the output root when it runs on one machine; on a cluster it stops with an error, since
+  executors cannot see each other's local disks.
 
 Each run that needs fresh folders takes a new, uniquely named one; nothing is ever cleared.
 """
@@ -13,7 +15,7 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_KEY = "fleetlens.output.dir"
 
@@ -26,12 +28,18 @@ def output_root(spark: SparkSession) -> str:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
+    """The folder that driver and executors share for checkpoints, streams and staged tables."""
+    context = spark.sparkContext
+    configured = (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or context.getConf().get("spark.checkpoint.dir", None)
+        or context.getCheckpointDir()
+    )
     if configured:
         return configured.rstrip("/") + "/fleetlens"
-    return output_root(spark) + "/checkpoints"
+    if context.master == "local" or context.master.startswith("local["):
+        return output_root(spark) + "/checkpoints"
+    raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
 
 
 def run_id() -> str:
@@ -42,3 +50,15 @@ def run_id() -> str:
 def new_run_dir(root: str, label: str) -> str:
     """A fresh folder name ``<root>/<label>/<run id>`` (not created here)."""
     return f"{root.rstrip('/')}/{label}/{run_id()}"
+
+
+def staged(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as Parquet into the shared folder and return a frame that reads it.
+
+    This cuts the lineage: later actions read the table, also after an executor is lost, instead
+    of computing ``df`` again.
+    """
+    spark = df.sparkSession
+    path = new_run_dir(checkpoint_root(spark), label)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -42,5 +42,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     groups = survivors.groupBy("full_hash").agg(
         F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")
     )
+    # Read as a table, so that the join can split a group that holds much of all rows.
+    groups = staged(groups, "exact_groups")
     together = survivors.join(groups, "full_hash").select("doc_id", "keep_id", "group_size")
     return alone.unionByName(together).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("keep_id")))

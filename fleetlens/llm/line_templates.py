@@ -48,6 +48,7 @@ def drop_recurring_lines(
 
     variants = candidates.groupBy("leaf", "words").agg(F.count(F.lit(1)).alias("n"))
     templates = variants.groupBy("leaf").agg(F.max_by("words", F.struct("n", "words")).alias("template"))
+    templates = staged(templates, "leaf_templates")  # as a table, the join can split a hot leaf
     agreeing = F.aggregate(
         F.zip_with("words", "template", lambda a, b: (a == b).cast("int")), F.lit(0), lambda s, x: s + x
     )
@@ -61,6 +62,7 @@ def drop_recurring_lines(
         .groupBy("template").agg(F.count("one").alias("documents"), F.min("doc_id").alias("first_id"))
         .where(F.col("documents") >= min_documents)
     )
+    recurring = staged(recurring, "recurring_templates")
     dropped = (
         grouped.join(recurring, "template").where(F.col("doc_id") != F.col("first_id"))
         .groupBy("doc_id").agg(F.collect_set("line").alias("dropped"))

@@ -169,12 +169,13 @@ def near_duplicates(
     nodes = staged(nodes.agg(F.min("doc_id").alias("id"), F.any_value("registers").alias("registers")), "nodes")
     bands = nodes.select("id", "registers").mapInArrow(_bands, "id long, band long")
     crowded = bands.groupBy("band").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
+    crowded = staged(crowded, "crowded_bands")  # as a table, the join can split a hot band
     members = staged(bands.join(crowded, "band"), "band_members")
     company = members.groupBy("id").agg(F.sum("members").alias("company"))
     centres = members.join(company, "id").groupBy("band").agg(
         F.max_by("id", F.struct("company", -F.col("id"))).alias("centre")
     )
-    pairs = members.join(centres, "band").where("id <> centre").select("centre", "id").distinct()
+    pairs = members.join(staged(centres, "band_centres"), "band").where("id <> centre").select("centre", "id").distinct()
     sketched = nodes.select("id", "registers")
     of_centres = sketched.toDF("centre", "centre_registers")
     pairs = pairs.join(sketched, "id").join(of_centres, "centre").mapInArrow(_close_pairs, "centre long, id long")

@@ -23,7 +23,7 @@ def _ordered(links: DataFrame) -> DataFrame:
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """(id, component) of every node that has a link; a component is named after its smallest node.
+    """(id, component) of each linked node but the smallest of each component, which names it.
 
     ``links`` has two columns of ids. In turn, all larger and all smaller neighbours of each node are
     hung on the smallest one, until every node hangs directly on its component's smallest node. The

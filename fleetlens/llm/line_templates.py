@@ -9,7 +9,7 @@ boilerplate: its lines stay in the document with the smallest id and are dropped
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.llm.bit_filter import mark_members
@@ -18,6 +18,16 @@ from fleetlens.sources.locations import staged
 VARIABLE = "<*>"
 
 
+def _fields(line: Column) -> Column:
+    """The line's words with one space between them, those with digits replaced by a mark.
+
+    Most lines are so already, which one search tells.
+    """
+    plain = F.trim(F.regexp_replace(line, r"[\x20\x09-\x0D]+", " "))
+    masked = F.regexp_replace(plain, r"(?<!\S)[^0-9\s]*+[0-9]\S*+", VARIABLE)
+    return F.when(line.rlike(r"[0-9\x09-\x0D]|\x20\x20|^\x20|\x20$"), masked).otherwise(line)
+
+
 def drop_recurring_lines(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -35,16 +45,17 @@ def drop_recurring_lines(
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     lines = rows.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
-    words = F.split(F.trim(F.regexp_replace("content", r"[\x20\x09-\x0D]+", " ")), " ")
-    words = F.transform(words, lambda w: F.when(w.rlike("[0-9]"), VARIABLE).otherwise(w))
-    lines = lines.select("doc_id", "line", words.alias("words")).where(F.size("words") >= min_words)
-    lines = lines.select("*", F.xxhash64(F.size("words"), F.slice("words", 1, depth)).alias("leaf"))
+    lines = lines.select("doc_id", "line", _fields(F.col("content")).alias("fields"))
+    n_words = F.length("fields") - F.length(F.replace("fields", F.lit(" "), F.lit(""))) + 1
+    leaf = F.xxhash64(n_words, F.substring_index("fields", " ", depth))
+    lines = lines.where(n_words >= min_words).select("*", leaf.alias("leaf"))
 
     # Only leaves that several documents reach can hold a recurring template.
     reached = lines.groupBy("leaf").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
     reached = reached.where("first_id <> last_id")
     candidates = mark_members(lines, F.col("leaf"), reached, F.col("leaf"), "shared").where("shared")
-    candidates = staged(candidates.drop("shared"), "line_candidates")
+    candidates = candidates.select("doc_id", "line", "leaf", F.split("fields", " ").alias("words"))
+    candidates = staged(candidates, "line_candidates")
 
     variants = candidates.groupBy("leaf", "words").agg(F.count(F.lit(1)).alias("n"))
     templates = variants.groupBy("leaf").agg(F.max_by("words", F.struct("n", "words")).alias("template"))

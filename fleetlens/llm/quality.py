@@ -132,7 +132,8 @@ def _grow(values: np.ndarray, bad: np.ndarray) -> list[Condition]:
     while len(rule) < MAX_CONDITIONS and bad[inside].mean() < 1:
         before, best = np.log2(bad[inside].mean()), (0.0, None)
         for trait in range(values.shape[1]):
-            for threshold in np.unique(np.quantile(values[inside, trait], np.linspace(0, 1, 65), method="lower")):
+            seen = np.unique(np.quantile(values[inside, trait], np.linspace(0, 1, 65), method="lower"))
+            for threshold in (seen[1:] + seen[:-1]) / 2:
                 for above in (True, False):
                     condition = Condition(trait, above, float(threshold))
                     held = inside & condition.holds(values)

@@ -66,11 +66,6 @@ def clip(col: Column, low: float, high: float) -> Column:
     )
 
 
-def nan_to_null(col: Column) -> Column:
-    """Map NaN to NULL so that comparisons treat it as missing."""
-    return F.when(F.isnan(col), F.lit(None).cast("double")).otherwise(col)
-
-
 def flag(condition: Column) -> Column:
     """A boolean that is false, not NULL, when the condition cannot be decided."""
     return F.coalesce(condition, F.lit(False))

@@ -16,6 +16,9 @@ from fleetlens.sources.schemas import FLEET_TABLES
 from fleetlens.sources.tables import FleetTables, read_table, table_path
 from fleetlens.streaming import feed
 
+#: Where the printed reports register their input folder, apart from the landed tables.
+REPORT_DATABASE = "fleet_report_inputs"
+
 
 def _t(spark: SparkSession, base: str) -> FleetTables:
     return FleetTables(spark, base)
@@ -185,10 +188,10 @@ def fleet_overview(spark: SparkSession, base: str) -> DataFrame:
 def fleet_reports(spark: SparkSession, base: str) -> DataFrame:
     """Print the ten reports read through the catalog.
 
-    The table folder is registered in database fleet_analytics in place, without a copy.
+    The table folder is registered in place, without a copy, in a database of its own.
     """
-    catalog.register_locations(spark, "fleet_analytics", {name: table_path(base, name) for name in FLEET_TABLES})
-    r = runs.registered_tables(spark, "fleet_analytics")
+    catalog.register_locations(spark, REPORT_DATABASE, {name: table_path(base, name) for name in FLEET_TABLES})
+    r = runs.registered_tables(spark, REPORT_DATABASE)
     frames = runs.fleet_report_frames(
         r["trucks"], r["geolocation"], r["fuel_log"], r["driver_risk"], r["model_risk"], r["city_risk"]
     )
@@ -239,10 +242,10 @@ def seasonal_patterns(spark: SparkSession, base: str) -> DataFrame:
 
 
 def time_series_prep(spark: SparkSession, base: str) -> DataFrame:
-    """Rebuild table trucks_time_series, check its row count and run the trend reports on it."""
+    """Rebuild table trucks_time_series; print its row count and the trend reports taken from it."""
     saved, checks = runs.time_series_prep(spark, _t(spark, base).trucks, _run_dir(spark, "tables"))
-    for name in ("monthly_report", "yearly_report", "best_worst_months"):
-        checks[name].collect()
+    print(f"trucks_time_series: {checks['row_count']} rows")
+    runs.print_reports(spark, {name: checks[name] for name in ("monthly_report", "yearly_report", "best_worst_months")})
     return saved
 
 

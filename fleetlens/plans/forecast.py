@@ -69,15 +69,15 @@ def time_split(features: DataFrame, test_year: int = 2013) -> DataFrame:
 class FittedModel:
     """Coefficients of the fitted fleet model and its training fit."""
 
-    coefficients: dict[str, float]
-    intercept: float
-    train_rmse: float
-    train_r2: float
+    coefficients: dict[str, float | None]
+    intercept: float | None
+    train_rmse: float | None
+    train_r2: float | None
     model: LinearRegressionModel | None = None
 
     def prediction(self, values: dict[str, Column]) -> Column:
         """The model's prediction as a native expression over the given feature columns."""
-        expr = F.lit(self.intercept)
+        expr = F.lit(self.intercept).cast("double")
         for name in FEATURES:
             expr = expr + F.lit(self.coefficients[name]) * values[name].cast("double")
         return expr
@@ -88,7 +88,10 @@ def fit_mpg_model(train: DataFrame) -> FittedModel:
 
     MLlib standardises features and label by their population spread (constant features get
     weight 0) and minimises ``sum((u - Zw)^2)/(2n) + (0.1/s) * (0.5*|w|_1 + 0.25*|w|^2)``.
+    Without training months there is no model: its terms and predictions are NULL.
     """
+    if train.isEmpty():
+        return FittedModel(dict.fromkeys(FEATURES), None, None, None)
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     data = assembler.transform(train.select(*FEATURES, F.col(LABEL).cast("double").alias(LABEL)))
     regression = LinearRegression(
@@ -156,7 +159,7 @@ def forecast_mpg(fitted: FittedModel, features: DataFrame, horizon: int = 6) ->
     """Recursive forecast of ``horizon`` months after the latest feature month.
 
     Each prediction becomes the next ``mpg_lag1``; month and quarter advance with the calendar;
-    last month's miles, gas and active rows stay fixed. The recursion is a fold over
+    last month's miles, gas and active rows stay fixed. Without a model or a horizon there are no rows. The recursion is a fold over
     ``sequence(1, horizon)`` in one expression, evaluated on the single latest row.
     """
     latest = features.agg(
@@ -164,7 +167,7 @@ def forecast_mpg(fitted: FittedModel, features: DataFrame, horizon: int = 6) ->
             F.struct("date", "fleet_mpg", "mpg_lag1", "mpg_lag2", "total_miles", "total_gas", "active_drivers"),
             F.col("date"),
         ).alias("last")
-    ).filter(F.col("last").isNotNull())
+    ).filter(F.col("last").isNotNull() & F.lit(fitted.intercept is not None and horizon > 0))
     last = F.col("last")
 
     def step(acc: Column, i: Column) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.bands import ALERT_LEVELS, ALERT_NORMAL, band_at_least
 from fleetlens.functions.numeric import flag, ieee_ratio, round_half_even
-from fleetlens.operators.aggregates import global_scalar, materialize
+from fleetlens.operators.aggregates import global_scalar
 
 # Column order of the published fuel warnings export.
 FUEL_WARNINGS_COLUMNS = (
@@ -114,10 +114,9 @@ def fleet_baseline(history: DataFrame) -> DataFrame:
 def fuel_deviation_full(driver_mpg: DataFrame, history: DataFrame) -> DataFrame:
     """Current rows with every baseline attached and the five deviation measures.
 
-    The history feeds three baselines, so it is materialized once: the wide table is reshaped
-    and de-duplicated one time instead of three.
+    Each baseline reads the history from the wide table, so that a filter on drivers reaches its scan
+    and no driver-month rows are written in between. All three combine rows before they shuffle.
     """
-    history = materialize(history.select("driverid", "model", "mpg"))
     fleet = global_scalar(fleet_baseline(history), F.struct("fleet_mean", "fleet_std"))
     fleet_mean, fleet_std = fleet["fleet_mean"], fleet["fleet_std"]
     current = driver_mpg.join(driver_baseline(history), "driverid", "left").join(

@@ -46,6 +46,8 @@ def time_series_prep(spark: SparkSession, trucks: DataFrame, table_root: str) ->
     computed from the saved table rather than recomputed from the wide history.
     """
     series = timeseries.monthly_series(timeseries.unpivot_months(trucks))
+    calendar = ["year", "month", "date", "quarter"]
+    series = series.select(*[c for c in series.columns if c not in calendar], *calendar)
     saved = publish_table(spark, series, "trucks_time_series", table_root)
     checks = {
         "row_count": saved.count(),
@@ -140,8 +142,8 @@ def fleet_report_frames(
     }
 
 
-def print_reports(spark: SparkSession, frames: Mapping[str, DataFrame], show_rows: int = 20) -> DataFrame:
-    """Print each report (all reports are bounded: top-k or one row per model, state or label).
+def print_reports(spark: SparkSession, frames: Mapping[str, DataFrame]) -> DataFrame:
+    """Print every row of each report (all are bounded: top-k or one row per model, state, month or label).
 
     Returns ``report, row_count`` per report.
     """
@@ -150,7 +152,7 @@ def print_reports(spark: SparkSession, frames: Mapping[str, DataFrame], show_row
         rows = frame.collect()
         print(f"== {name} ({len(rows)} rows)")
         print(" | ".join(frame.columns))
-        for row in rows[:show_rows]:
+        for row in rows:
             print(" | ".join("NULL" if v is None else str(v) for v in row))
         counts.append((name, len(rows)))
     return spark.createDataFrame(counts, "report string, row_count bigint")

@@ -27,19 +27,11 @@ def landed_path(root: str, name: str) -> str:
 def landed_summary(spark: SparkSession, path: str, name: str) -> DataFrame:
     """``table_name, row_count, size_bytes`` of a landed folder, read back from its data files.
 
-    Rows are counted per data file together with the file's size, so one pass over the landed
-    copy gives both figures.
+    Sizes come from the folder's listing, which also has files without rows; no content is read.
     """
-    per_file = (
-        spark.read.parquet(path)
-        .select(F.col("_metadata.file_path").alias("f"), F.col("_metadata.file_size").alias("s"))
-        .groupBy("f")
-        .agg(F.count(F.lit(1)).alias("n"), F.max("s").alias("s"))
-    )
-    return per_file.agg(
-        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("row_count"),
-        F.coalesce(F.sum("s"), F.lit(0)).cast("long").alias("size_bytes"),
-    ).select(F.lit(name).alias("table_name"), "row_count", "size_bytes")
+    size = spark.read.format("binaryFile").load(path).agg(F.sum("length")).scalar()
+    counted = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count"))
+    return counted.select(F.lit(name).alias("table_name"), "row_count", size.alias("size_bytes"))
 
 
 def land_tables(
@@ -108,6 +100,12 @@ def publish_table(spark: SparkSession, df: DataFrame, name: str, root: str) -> D
             spark.sql(f"ALTER TABLE {name} SET LOCATION '{version_path}'")
             spark.sql(f"REFRESH TABLE {name}")
             return spark.table(name)
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        # Another schema needs a new table: it is complete before the old one gives up its name.
+        tag = run_id().replace("-", "_")
+        spark.catalog.createTable(f"{name}_new_{tag}", path=version_path, source="parquet")
+        spark.sql(f"ALTER TABLE {name} RENAME TO {name}_old_{tag}")
+        spark.sql(f"ALTER TABLE {name}_new_{tag} RENAME TO {name}")
+        spark.sql(f"DROP TABLE {name}_old_{tag}")
+        return spark.table(name)
     spark.catalog.createTable(name, path=version_path, source="parquet")
     return spark.table(name)

@@ -59,7 +59,7 @@ def write_csv(df: DataFrame, path: str, columns: Sequence[str] | None = None, si
 
 
 # Day-first fuel sheet dates: day and month of one or two digits, a four-digit year.
-DAY_FIRST_DATE = r"^(\d{1,2})/(\d{1,2})/(\d{4})$"
+DAY_FIRST_DATE = r"^(\d{1,2})/(\d{1,2})/(\d{4})\z"
 
 
 def parse_day_first_date(text: F.Column) -> F.Column:

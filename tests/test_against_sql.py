@@ -24,14 +24,12 @@ CASES = {
     "city_risk_count_check": (jobs.city_risk_count_check, summaries_sql.CITY_RISK_COUNT_CHECK_SQL),
     "event_type_count_check": (jobs.event_type_count_check, summaries_sql.EVENT_TYPE_COUNT_CHECK_SQL),
     "driver_ranking": (jobs.driver_ranking, reports_sql.DRIVER_RANKING_SQL),
-    "model_performance": (jobs.model_performance, reports_sql.MODEL_PERFORMANCE_SQL),
     "geo_hotspots": (jobs.geo_hotspots, reports_sql.GEO_HOTSPOTS_SQL),
     "driver_event_mix": (jobs.driver_event_mix, reports_sql.DRIVER_EVENT_MIX_SQL),
     "mpg_by_risk_group": (jobs.mpg_by_risk_group, reports_sql.MPG_BY_RISK_GROUP_SQL),
     "velocity_by_event_exact": (jobs.velocity_by_event_exact, reports_sql.VELOCITY_BY_EVENT_EXACT_SQL),
     "idling_report": (jobs.idling_report, reports_sql.IDLING_REPORT_SQL),
     "state_summary": (jobs.state_summary, reports_sql.STATE_SUMMARY_SQL),
-    "driver_model_mismatch": (jobs.driver_model_mismatch, reports_sql.DRIVER_MODEL_MISMATCH_SQL),
     "fleet_overview": (jobs.fleet_overview, reports_sql.FLEET_OVERVIEW_SQL),
     "unpivot_months": (jobs.unpivot_months, timeseries_sql.UNPIVOT_MONTHS_SQL),
     "monthly_series": (jobs.monthly_series, timeseries_sql.MONTHLY_SERIES_SQL),

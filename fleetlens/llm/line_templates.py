@@ -25,7 +25,8 @@ def _fields(line: Column) -> Column:
     """
     plain = F.trim(F.regexp_replace(line, r"[\x20\x09-\x0D]+", " "))
     masked = F.regexp_replace(plain, r"(?<!\S)[^0-9\s]*+[0-9]\S*+", VARIABLE)
-    return F.when(line.rlike(r"[0-9\x09-\x0D]|\x20\x20|^\x20|\x20$"), masked).otherwise(line)
+    spaced = line.contains("  ") | line.startswith(" ") | line.endswith(" ")
+    return F.when(spaced | line.rlike(r"[0-9\x09-\x0D]"), masked).otherwise(line)
 
 
 def drop_recurring_lines(
@@ -44,8 +45,9 @@ def drop_recurring_lines(
     loses the lines dropped from it. An empty table gives an empty result.
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    lines = rows.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
-    lines = lines.select("doc_id", "line", _fields(F.col("content")).alias("fields"))
+    # Within the generator, each line is searched once however often its fields are used.
+    fields = F.transform(F.split("text", "\n"), _fields)
+    lines = rows.select("doc_id", F.posexplode(fields).alias("line", "fields"))
     n_words = F.length("fields") - F.length(F.replace("fields", F.lit(" "), F.lit(""))) + 1
     leaf = F.xxhash64(n_words, F.substring_index("fields", " ", depth))
     lines = lines.where(n_words >= min_words).select("*", leaf.alias("leaf"))

@@ -93,7 +93,7 @@ def test_publishing_another_schema_replaces_the_table(spark, scratch_dir):
     assert [t.name for t in spark.catalog.listTables() if "changing_table" in t.name] == ["changing_table"]
 
 
-def test_one_drivers_explanation_reads_one_driver(spark):
-    plan = jobs.explain_driver(spark, tables("sf0.001"))._jdf.queryExecution().executedPlan().toString()
-    scans = [line for line in plan.split("\n") if "FileScan" in line and "trucks.parquet" in line]
-    assert any("EqualTo(driverid,A7)" in scan for scan in scans)
+def test_fuel_baselines_read_the_history_where_it_lies(spark):
+    plan = jobs.fuel_deviation(spark, tables("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    files = [line for line in plan.split("\n") if "FileScan" in line]
+    assert files and all("/sf0.001/" in line for line in files)

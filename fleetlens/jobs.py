@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.operators.aggregates import materialize
-from fleetlens.plans import composite, forecast, fuel, reports, risk, runs, summaries, timeseries
-from fleetlens.sources import catalog, files, inspect, locations
+from fleetlens.plans import composite, exposure, forecast, fuel, reports, review, risk, runs, summaries, timeseries
+from fleetlens.sources import catalog, files, inspect, locations, repair
 from fleetlens.sources.schemas import FLEET_TABLES
 from fleetlens.sources.tables import FleetTables, read_table, table_path
 from fleetlens.streaming import feed
@@ -85,6 +85,11 @@ def driver_mpg(spark: SparkSession, base: str) -> DataFrame:
     return _driver_mpg(_t(spark, base))
 
 
+def driver_mpg_declared(spark: SparkSession, base: str) -> DataFrame:
+    """Current-period miles per gallon per driver, in two columns."""
+    return summaries.driver_mpg_declared(_t(spark, base).fuel_log)
+
+
 def truck_mpg(spark: SparkSession, base: str) -> DataFrame:
     """Current-period MPG per truck."""
     return summaries.truck_mpg(_t(spark, base).fuel_log)
@@ -249,9 +254,31 @@ def time_series_prep(spark: SparkSession, base: str) -> DataFrame:
     return saved
 
 
+def fuel_history_update(spark: SparkSession, base: str) -> DataFrame:
+    """Add the current fuel sheets to table fuel_history; unusable ones go to fuel_sheet_quarantine."""
+    t = _t(spark, base)
+    root = _run_dir(spark, "tables")
+    catalog.publish_table(spark, t.fuel_log.where(~timeseries.usable_sheet()), "fuel_sheet_quarantine", root)
+    updated = timeseries.fuel_history_update(t.trucks, _series(t), t.fuel_log)
+    return catalog.publish_table(spark, updated, "fuel_history", root)
+
+
+def monthly_driver_review(spark: SparkSession, base: str) -> DataFrame:
+    """Observations, risky events, mileage and MPG per driver and month, with monthly changes."""
+    t = _t(spark, base)
+    return review.monthly_driver_review(t.trucks, _series(t), t.geolocation)
+
+
 # Forecasting
 
 
+def risky_event_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """Each driver's expected risky events in the coming month; print the model's test metrics."""
+    expected, metrics = review.risky_event_forecast(monthly_driver_review(spark, base))
+    print("test " + " ".join(f"{name}={value}" for name, value in metrics.first().asDict().items()))
+    return expected
+
+
 def lag_features(spark: SparkSession, base: str) -> DataFrame:
     """Monthly fleet rows with MPG lags and last month's totals."""
     return forecast.lag_features(_monthly(_t(spark, base)))
@@ -450,6 +477,19 @@ def explain_driver(spark: SparkSession, base: str) -> DataFrame:
     return risk.explain_driver(_scored(_t(spark, base)))
 
 
+# Places and hours
+
+
+def exposure_adjusted_risk(spark: SparkSession, base: str) -> DataFrame:
+    """Each driver's risky events against the fleet's at the same places and hours."""
+    return exposure.exposure_adjusted_risk(_t(spark, base).geolocation)
+
+
+def route_risk(spark: SparkSession, base: str) -> DataFrame:
+    """Trips between cities and how often they end in a risky event."""
+    return exposure.route_risk(_t(spark, base).geolocation)
+
+
 # Composite score
 
 
@@ -509,6 +549,20 @@ def read_fuel_log(spark: SparkSession, base: str) -> DataFrame:
     return files.read_fuel_log(_t(spark, base).fuel_log)
 
 
+def repair_feed_keys(spark: SparkSession, base: str) -> DataFrame:
+    """The feed with repaired keys; rows without a known driver go to table feed_key_quarantine."""
+    t = _t(spark, base)
+    listed = {
+        "driverid": t.table("trucks").select("driverid"),
+        "truckid": t.table("trucks").select("truckid"),
+        "event": t.event_type_counts.select("event"),
+        "city": t.city_risk.select("city"),
+    }
+    repaired, strangers = repair.repair_feed_keys(t.geolocation, listed)
+    catalog.publish_table(spark, strangers, "feed_key_quarantine", _run_dir(spark, "tables"))
+    return repaired
+
+
 def table_row_counts(spark: SparkSession, base: str) -> DataFrame:
     """Rows stored in each of the seven fleet tables."""
     return inspect.table_row_counts({name: read_table(spark, base, name) for name in FLEET_TABLES})
@@ -548,12 +602,20 @@ def fleet_nightly_run(spark: SparkSession, base: str) -> DataFrame:
 # Streaming
 
 
-def geolocation_stream_ingest(spark: SparkSession, base: str) -> DataFrame:
-    """Stream the feed into a clean observations table and a quarantine table; return the former."""
+def _stream_ingest(spark: SparkSession, base: str) -> feed.IngestResult:
     root = _run_dir(spark, "stream_ingest")
     ckpt = locations.new_run_dir(locations.checkpoint_root(spark), "stream_ingest")
-    result = feed.ingest(spark, feed.feed_source(spark, base), f"{root}/observations", f"{root}/quarantine", ckpt)
-    return result.observations
+    return feed.ingest(spark, feed.feed_source(spark, base), f"{root}/observations", f"{root}/quarantine", ckpt)
+
+
+def geolocation_stream_ingest(spark: SparkSession, base: str) -> DataFrame:
+    """Stream the feed into a clean observations table and a quarantine table; return the former."""
+    return _stream_ingest(spark, base).observations
+
+
+def streaming_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    """Stream the feed as geolocation_stream_ingest does; return the observations it could not use."""
+    return _stream_ingest(spark, base).quarantine
 
 
 def streaming_driver_risk(spark: SparkSession, base: str) -> DataFrame:

@@ -7,6 +7,7 @@ regression, fitted on the months before the test year.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import VectorAssembler
@@ -67,7 +68,7 @@ def time_split(features: DataFrame, test_year: int = 2013) -> DataFrame:
 
 @dataclass
 class FittedModel:
-    """Coefficients of the fitted fleet model and its training fit."""
+    """Coefficients of a fitted linear model by feature, and its training fit."""
 
     coefficients: dict[str, float | None]
     intercept: float | None
@@ -78,32 +79,37 @@ class FittedModel:
     def prediction(self, values: dict[str, Column]) -> Column:
         """The model's prediction as a native expression over the given feature columns."""
         expr = F.lit(self.intercept).cast("double")
-        for name in FEATURES:
-            expr = expr + F.lit(self.coefficients[name]) * values[name].cast("double")
+        for name, coefficient in self.coefficients.items():
+            expr = expr + F.lit(coefficient) * values[name].cast("double")
         return expr
 
 
 def fit_mpg_model(train: DataFrame) -> FittedModel:
-    """Fit the elastic-net regression of ``fleet_mpg`` on the eight features.
+    """Fit the elastic-net regression of ``fleet_mpg`` on the eight features."""
+    return fit_linear_model(train, FEATURES, LABEL)
+
+
+def fit_linear_model(train: DataFrame, features: Sequence[str], label: str) -> FittedModel:
+    """Fit the elastic-net regression of ``label`` on ``features``.
 
     MLlib standardises features and label by their population spread (constant features get
     weight 0) and minimises ``sum((u - Zw)^2)/(2n) + (0.1/s) * (0.5*|w|_1 + 0.25*|w|^2)``.
-    Without training months there is no model: its terms and predictions are NULL.
+    Without training rows there is no model: its terms and predictions are NULL.
     """
     if train.isEmpty():
-        return FittedModel(dict.fromkeys(FEATURES), None, None, None)
-    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    data = assembler.transform(train.select(*FEATURES, F.col(LABEL).cast("double").alias(LABEL)))
+        return FittedModel(dict.fromkeys(features), None, None, None)
+    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+    data = assembler.transform(train.select(*features, F.col(label).cast("double").alias(label)))
     regression = LinearRegression(
         featuresCol="features",
-        labelCol=LABEL,
+        labelCol=label,
         maxIter=MAX_ITER,
         regParam=REG_PARAM,
         elasticNetParam=ELASTIC_NET_PARAM,
         tol=TOLERANCE,
     )
     model = regression.fit(data)
-    coefficients = dict(zip(FEATURES, [float(c) for c in model.coefficients.toArray()]))
+    coefficients = dict(zip(features, [float(c) for c in model.coefficients.toArray()]))
     summary = model.summary
     return FittedModel(
         coefficients=coefficients,
@@ -139,16 +145,16 @@ def predict_mpg(fitted: FittedModel, test: DataFrame) -> DataFrame:
     )
 
 
-def regression_metrics(predictions: DataFrame) -> DataFrame:
-    """Root mean squared error, R squared and mean absolute error over the prediction rows."""
-    mean_label = predictions.select(F.avg("fleet_mpg")).scalar()
+def regression_metrics(predictions: DataFrame, label: str = LABEL) -> DataFrame:
+    """Root mean squared error, R squared and mean absolute error over rows of ``label`` and ``error``."""
+    mean_label = predictions.select(F.avg(label)).scalar()
     return predictions.agg(
         F.sqrt(F.avg(F.col("error") * F.col("error"))).alias("rmse"),
         (
             F.lit(1.0)
             - ratio(
                 F.sum(F.col("error") * F.col("error")),
-                F.sum((F.col("fleet_mpg") - mean_label) * (F.col("fleet_mpg") - mean_label)),
+                F.sum((F.col(label) - mean_label) * (F.col(label) - mean_label)),
             )
         ).alias("r2"),
         F.avg(F.abs(F.col("error"))).alias("mae"),
@@ -159,8 +165,9 @@ def forecast_mpg(fitted: FittedModel, features: DataFrame, horizon: int = 6) ->
     """Recursive forecast of ``horizon`` months after the latest feature month.
 
     Each prediction becomes the next ``mpg_lag1``; month and quarter advance with the calendar;
-    last month's miles, gas and active rows stay fixed. Without a model or a horizon there are no rows. The recursion is a fold over
-    ``sequence(1, horizon)`` in one expression, evaluated on the single latest row.
+    last month's miles, gas and active rows stay fixed. Without a model or a horizon there are no
+    rows. The recursion is a fold over ``sequence(1, horizon)`` in one expression, evaluated on the
+    single latest row.
     """
     latest = features.agg(
         F.max_by(

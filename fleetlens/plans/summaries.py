@@ -69,6 +69,13 @@ def driver_mpg(fuel_log: DataFrame) -> DataFrame:
     )
 
 
+def driver_mpg_declared(fuel_log: DataFrame) -> DataFrame:
+    """Current-period miles per gallon per driver over all their trucks and models: ratio of the sums."""
+    return fuel_log.groupBy("driverid").agg(
+        ratio(F.sum(F.col("Miles").cast("long")), F.sum(F.col("Gas").cast("long"))).alias("avg_mpg")
+    )
+
+
 def truck_mpg(fuel_log: DataFrame) -> DataFrame:
     """Current-period miles per gallon per truck: ratio of the miles and gas sums."""
     return fuel_log.groupBy("truckid").agg(

@@ -20,6 +20,9 @@ WHERE g.event_ind = 1 GROUP BY t.model""",
 
 DRIVER_MPG_SQL = with_ctes([DRIVER_MPG], "SELECT * FROM driver_mpg")
 
+DRIVER_MPG_DECLARED_SQL = f"""
+SELECT driverid, {safe_ratio("sum(Miles)", "sum(Gas)")} AS avg_mpg FROM fuel_log GROUP BY driverid"""
+
 TRUCK_MPG_SQL = f"""
 SELECT truckid,
        CASE WHEN sum(Miles) IS NULL THEN NULL ELSE {safe_ratio("sum(Miles)", "sum(Gas)")} END AS avg_mpg

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.numeric import ratio, round_half_up
+from fleetlens.functions.numeric import flag, ratio, round_half_up
 from fleetlens.operators.topk import top_k
 from fleetlens.operators.unpivot import unpivot_month_pairs
+from fleetlens.sources.files import parse_day_first_date
 
 SERIES_COLUMNS = (
     "driverid",
@@ -51,6 +52,35 @@ def monthly_series(long: DataFrame) -> DataFrame:
     return with_calendar(kept).select(*SERIES_COLUMNS)
 
 
+def usable_sheet() -> Column:
+    """Whether a fuel sheet names a driver, a valid day and positive miles and gas."""
+    dated = parse_day_first_date(F.col("Date")).isNotNull()
+    return flag(F.col("driverid").isNotNull() & dated & (F.col("Miles") > 0) & (F.col("Gas") > 0))
+
+
+def fuel_history_update(trucks: DataFrame, series: DataFrame, fuel_log: DataFrame) -> DataFrame:
+    """The monthly history with the usable fuel sheets added to the months of their dates.
+
+    ``trucks`` has one row per driver and gives the truck and model, also for months that only the
+    sheets have. Repeated sheets count each time.
+    """
+    sheets = fuel_log.where(usable_sheet()).select(
+        "driverid",
+        F.date_format(parse_day_first_date(F.col("Date")), "yyyy-MM").alias("year_month"),
+        F.col("Miles").alias("miles"),
+        F.col("Gas").alias("gas"),
+    )
+    totals = (
+        series.select("driverid", "year_month", "miles", "gas")
+        .unionByName(sheets)
+        .groupBy("driverid", "year_month")
+        .agg(F.sum("miles").alias("miles"), F.sum("gas").alias("gas"))
+        .withColumn("mpg", ratio(F.col("miles"), F.col("gas")))
+    )
+    named = totals.join(trucks.select("driverid", "truckid", "model"), "driverid", "left")
+    return with_calendar(named).select(*SERIES_COLUMNS)
+
+
 def monthly_report(series: DataFrame) -> DataFrame:
     """Per month: distinct active drivers, totals, fleet MPG and the spread of driver MPG (2dp)."""
     return (

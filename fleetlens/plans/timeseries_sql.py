@@ -1,6 +1,7 @@
 """DuckDB expected-result SQL of the monthly time series and trend reports."""
 
 from fleetlens.plans.common_sql import FLEET_MONTHLY, LONG, SERIES, TRUCKS_D, half_up, safe_ratio, with_ctes
+from fleetlens.sources.sources_sql import READ_FUEL_LOG_SQL
 
 UNPIVOT_MONTHS_SQL = with_ctes([TRUCKS_D, LONG], "SELECT * FROM long")
 
@@ -90,3 +91,24 @@ TIME_SPLIT_SQL = with_ctes(
     """SELECT year_month, CASE WHEN year < 2013 THEN 'train' ELSE 'test' END AS split
 FROM feat WHERE year <= 2013""",
 )
+
+FUEL_HISTORY_UPDATE_SQL = with_ctes(
+    [
+        TRUCKS_D,
+        LONG,
+        SERIES,
+        f"typed AS ({READ_FUEL_LOG_SQL})",
+        """parts AS (
+  SELECT driverid, date, miles, gas FROM series
+  UNION ALL
+  SELECT driverid, CAST(date_trunc('month', date) AS DATE), miles, gas
+  FROM typed WHERE driverid IS NOT NULL AND date IS NOT NULL AND miles > 0 AND gas > 0)""",
+        """totals AS (
+  SELECT driverid, date, CAST(sum(miles) AS BIGINT) AS miles, CAST(sum(gas) AS BIGINT) AS gas
+  FROM parts GROUP BY driverid, date)""",
+    ],
+    """SELECT s.driverid, t.truckid, t.model, strftime(s.date, '%Y-%m') AS year_month, s.miles, s.gas,
+       s.miles::DOUBLE / s.gas AS mpg, s.date, CAST(year(s.date) AS INTEGER) AS year,
+       CAST(month(s.date) AS INTEGER) AS month, CAST(quarter(s.date) AS INTEGER) AS quarter
+FROM totals s LEFT JOIN trucks_d t ON t.driverid = s.driverid""",
+)

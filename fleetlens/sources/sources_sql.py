@@ -20,3 +20,22 @@ SELECT driverid, truckid, model,
             THEN CAST(try_strptime(Date, '%d/%m/%Y') AS DATE) END AS date,
        Miles AS miles, Gas AS gas
 FROM fuel_log"""
+
+
+def _repaired(column: str, table: str, listed: str) -> str:
+    """The repaired spelling of a feed column, as a scalar subquery."""
+    same_form = f"SELECT DISTINCT {listed} AS v FROM {table} WHERE lower({listed}) = lower(trim(g.{column}))"
+    return f"""CASE WHEN trim(g.{column}) IN (SELECT {listed} FROM {table}) THEN trim(g.{column})
+            ELSE coalesce((SELECT CASE WHEN count(*) = 1 THEN min(v) END FROM ({same_form})), trim(g.{column})) END"""
+
+
+REPAIR_FEED_KEYS_SQL = f"""
+WITH repaired AS (
+  SELECT {_repaired("truckid", "trucks", "truckid")} AS truckid,
+         {_repaired("driverid", "trucks", "driverid")} AS driverid,
+         {_repaired("event", "event_type_counts", "event")} AS event,
+         latitude, longitude,
+         {_repaired("city", "city_risk", "city")} AS city,
+         state, velocity, event_ind, idling_ind, event_seq, event_time
+  FROM (SELECT DISTINCT * FROM geolocation) g)
+SELECT * FROM repaired WHERE driverid IN (SELECT driverid FROM trucks)"""

@@ -5,7 +5,16 @@ from __future__ import annotations
 import pytest
 
 from fleetlens import jobs
-from fleetlens.plans import composite_sql, fuel_sql, reports_sql, risk_sql, summaries_sql, timeseries_sql
+from fleetlens.plans import (
+    composite_sql,
+    exposure_sql,
+    fuel_sql,
+    reports_sql,
+    review_sql,
+    risk_sql,
+    summaries_sql,
+    timeseries_sql,
+)
 from fleetlens.sources import sources_sql
 from fleetlens.streaming import feed_sql
 from tests.compare import assert_same_rows, duckdb_rows
@@ -85,6 +94,13 @@ CASES = {
     "geolocation_stream_ingest": (jobs.geolocation_stream_ingest, feed_sql.GEOLOCATION_STREAM_INGEST_SQL),
     "streaming_driver_risk": (jobs.streaming_driver_risk, feed_sql.STREAMING_DRIVER_RISK_SQL),
     "streaming_last_location": (jobs.streaming_last_location, feed_sql.STREAMING_LAST_LOCATION_SQL),
+    "driver_mpg_declared": (jobs.driver_mpg_declared, summaries_sql.DRIVER_MPG_DECLARED_SQL),
+    "exposure_adjusted_risk": (jobs.exposure_adjusted_risk, exposure_sql.EXPOSURE_ADJUSTED_RISK_SQL),
+    "route_risk": (jobs.route_risk, exposure_sql.ROUTE_RISK_SQL),
+    "monthly_driver_review": (jobs.monthly_driver_review, review_sql.MONTHLY_DRIVER_REVIEW_SQL),
+    "fuel_history_update": (jobs.fuel_history_update, timeseries_sql.FUEL_HISTORY_UPDATE_SQL),
+    "repair_feed_keys": (jobs.repair_feed_keys, sources_sql.REPAIR_FEED_KEYS_SQL),
+    "streaming_quarantine": (jobs.streaming_quarantine, feed_sql.GEOLOCATION_QUARANTINE_SQL),
 }
 
 

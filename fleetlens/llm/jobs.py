@@ -39,9 +39,8 @@ def _in_fold(folds: int, number: int) -> Column:
 
 def exact_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
     """Which document of each group of equal texts stays, with the texts' SHA-256."""
-    docs = _documents(spark, base)
-    hashes = docs.select("doc_id", F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256"))
-    return exact_duplicates(docs).join(hashes, "doc_id")
+    text_hash = F.sha2(F.coalesce("text", F.lit("")), 256)
+    return exact_duplicates(_documents(spark, base).withColumn("text_sha256", text_hash), keep_columns=["text_sha256"])
 
 
 def document_languages(spark: SparkSession, base: str) -> DataFrame:

@@ -14,8 +14,8 @@ append them to a versioned state folder, one partition per batch, rewritten whol
 replayed. The current state is each driver's row from the latest batch that touched it. Every
 query checkpoints, so a stopped job resumes where it left off without losing or repeating rows.
 
-``dropDuplicates`` on ``event_seq`` keeps one state entry per distinct sequence number; on a
-long-running feed use the RocksDB state store provider.
+``dropDuplicates`` on ``event_seq`` keeps one state entry per distinct sequence number, so state is
+kept in RocksDB, on disk, unless the session names another store.
 """
 
 from __future__ import annotations
@@ -26,12 +26,30 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fleetlens.sources.schemas import GEOLOCATION_SCHEMA
 from fleetlens.sources.tables import table_path
 
 LOCATION_COLUMNS = (("latitude", "last_latitude"), ("longitude", "last_longitude"), ("city", "last_city"), ("state", "last_state"))
 
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def start(writer: DataStreamWriter, spark: SparkSession) -> StreamingQuery:
+    """Start a query that keeps its state in RocksDB; a store that the session has set stays.
+
+    A query copies the session's settings when it starts, so the setting is taken back at once.
+    """
+    if spark.conf.get(STATE_STORE_KEY, None):
+        return writer.start()
+    spark.conf.set(STATE_STORE_KEY, ROCKSDB)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.unset(STATE_STORE_KEY)
+
 
 def stream_path(path: str) -> str:
     """A stream source path that names exactly ``path``, be it one file or a folder."""
@@ -97,7 +115,7 @@ def ingest(
         )
         if available_now:
             writer = writer.trigger(availableNow=True)
-        queries.append(writer.start())
+        queries.append(start(writer, spark))
     if available_now:
         for query in queries:
             query.awaitTermination()
@@ -121,7 +139,7 @@ def _run_update_log(updates: DataFrame, state_path: str, checkpoint_dir: str, av
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
-    query = writer.start()
+    query = start(writer, updates.sparkSession)
     if available_now:
         query.awaitTermination()
     return query

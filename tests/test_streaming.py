@@ -74,3 +74,12 @@ def test_rerun_without_new_files_changes_nothing(spark, scratch_dir):
     first = feed.running_driver_risk(spark, feed.read_feed(spark, source), f"{scratch_dir}/state", ckpt).collect()
     again = feed.running_driver_risk(spark, feed.read_feed(spark, source), f"{scratch_dir}/state", ckpt).collect()
     assert sorted(first) == sorted(again)
+
+
+def test_streams_keep_state_in_rocksdb_and_leave_the_session_alone(spark, scratch_dir):
+    before = spark.conf.get(feed.STATE_STORE_KEY, None)
+    source = feed.feed_source(spark, tables("sf0.001"))
+    feed.running_driver_risk(spark, source, f"{scratch_dir}/state", f"{scratch_dir}/checkpoint")
+    assert spark.conf.get(feed.STATE_STORE_KEY, None) == before
+    with open(f"{scratch_dir}/checkpoint/offsets/0") as offsets:
+        assert "RocksDBStateStoreProvider" in offsets.read()

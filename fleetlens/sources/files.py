@@ -18,12 +18,16 @@ CSV_OPTIONS = {
     "sep": ",",
     "quote": '"',
     "escape": '"',
-    "nullValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
 }
 
+# NULL is written as nothing and empty text as "". The reader gives fields with nothing in them its null
+# value, which must therefore be a text that no field holds, or empty text would be NULL, too.
+WRITE_OPTIONS = CSV_OPTIONS | {"nullValue": "", "emptyValue": '""'}
+READ_OPTIONS = CSV_OPTIONS | {"nullValue": "\x00null\x00", "emptyValue": ""}
+
 
 def read_csv_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read delimited text by position under ``schema``, skipping one header line.
@@ -33,7 +37,7 @@ def read_csv_declared(spark: SparkSession, path: str, schema: T.StructType) -> D
     """
     return (
         spark.read.schema(schema)
-        .options(**CSV_OPTIONS)
+        .options(**READ_OPTIONS)
         .option("header", "true")
         .option("enforceSchema", "true")
         .option("mode", "PERMISSIVE")
@@ -43,7 +47,7 @@ def read_csv_declared(spark: SparkSession, path: str, schema: T.StructType) -> D
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Read delimited text taking names from the header and inferring column types."""
-    return spark.read.options(**CSV_OPTIONS).option("header", "true").option("inferSchema", "true").csv(path)
+    return spark.read.options(**READ_OPTIONS).option("header", "true").option("inferSchema", "true").csv(path)
 
 
 def write_csv(df: DataFrame, path: str, columns: Sequence[str] | None = None, single_file: bool = False) -> None:
@@ -55,7 +59,7 @@ def write_csv(df: DataFrame, path: str, columns: Sequence[str] | None = None, si
     out = df.select(*columns) if columns else df
     if single_file:
         out = out.coalesce(1)
-    out.write.mode("overwrite").options(**CSV_OPTIONS).option("header", "true").csv(path)
+    out.write.mode("overwrite").options(**WRITE_OPTIONS).option("header", "true").csv(path)
 
 
 # Day-first fuel sheet dates: day and month of one or two digits, a four-digit year.

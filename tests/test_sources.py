@@ -47,3 +47,14 @@ def test_written_csv_reads_back_with_inferred_types(spark, scratch_dir):
     got = sorted(back.collect(), key=lambda r: r.driverid)
     assert got[0].note == " padded " and got[0].miles == 3 and got[0].mpg == 2.5
     assert got[1].miles is None and got[1].note is None
+
+
+def test_empty_text_and_null_survive_a_round_trip(spark, scratch_dir):
+    rows = [("", 1), (None, 2), (" ", None), ('a "b", c', 4)]
+    frame = spark.createDataFrame(rows, "name string, n int")
+    write_csv(frame, f"{scratch_dir}/csv")
+    for back in (
+        read_csv_declared(spark, f"{scratch_dir}/csv", frame.schema),
+        read_csv_inferred(spark, f"{scratch_dir}/csv"),
+    ):
+        assert {tuple(r) for r in back.collect()} == set(rows)

@@ -4,7 +4,8 @@ Each line descends a tree of fixed depth: first by its number of words, then by
 where words that hold digits count as variable fields. In a leaf, the line seen in most documents is
 the leaf's template; other lines of the leaf that agree with it in most places differ only in
 variable fields and join it, the rest stand for themselves. A template found in several documents is
-boilerplate: its lines stay in the document with the smallest id and are dropped from the others.
+boilerplate: its lines stay in the document with the smallest id and are dropped from the others. Long
+lines don't recur by chance, so for them two documents are enough.
 """
 
 from __future__ import annotations
@@ -37,10 +38,12 @@ def drop_recurring_lines(
     min_words: int = 6,
     min_similarity: float = 0.8,
     min_documents: int = 3,
+    long_words: int = 50,
 ) -> DataFrame:
     """One row per document: doc_id, its text without recurring lines, n_lines, n_dropped.
 
-    Lines of fewer than ``min_words`` words always stay. A NULL text stays NULL with no lines. Ids
+    A line recurs if its template is in ``min_documents`` documents, or in two if it has ``long_words``
+    words or more. Lines of fewer than ``min_words`` words always stay. A NULL text stays NULL with no lines. Ids
     are expected to be unique; rows that share one are treated as one document's lines, and each
     loses the lines dropped from it. An empty table gives an empty result.
     """
@@ -67,13 +70,18 @@ def drop_recurring_lines(
     )
     fits = agreeing - depth >= min_similarity * (F.size("words") - depth)
     grouped = candidates.join(templates, "leaf").select(
-        "doc_id", "line", F.xxhash64("leaf", F.when(fits, F.col("template")).otherwise(F.col("words"))).alias("template")
+        "doc_id",
+        "line",
+        (F.size("words") >= long_words).alias("long"),
+        F.xxhash64("leaf", F.when(fits, F.col("template")).otherwise(F.col("words"))).alias("template"),
     )
     grouped = staged(grouped, "line_groups")
     recurring = (
-        grouped.groupBy("template", "doc_id").agg(F.lit(1).alias("one"))
-        .groupBy("template").agg(F.count("one").alias("documents"), F.min("doc_id").alias("first_id"))
-        .where(F.col("documents") >= min_documents)
+        grouped.groupBy("template", "doc_id").agg(F.any_value("long").alias("long"))
+        .groupBy("template")
+        .agg(F.count(F.lit(1)).alias("documents"), F.min("doc_id").alias("first_id"), F.any_value("long").alias("long"))
+        .where(F.col("documents") >= F.when(F.col("long"), 2).otherwise(min_documents))
+        .select("template", "first_id")
     )
     recurring = staged(recurring, "recurring_templates")
     dropped = (

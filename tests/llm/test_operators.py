@@ -106,6 +106,15 @@ def test_recurring_lines_stay_only_in_the_first_document(spark):
     assert tuple(found[9])[1:] == (None, 0, 0) and tuple(found[10])[1:] == ("", 1, 0)
 
 
+def test_two_documents_are_enough_for_a_long_line(spark):
+    rnd = random.Random(8)
+    passage, short = prose(rnd, 60), prose(rnd, 20)
+    texts = [f"{prose(rnd, 12)}\n{passage}\n{short}" for _ in range(2)]
+    found = by_id(drop_recurring_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert found[0].text == texts[0]
+    assert found[1].text == texts[1].replace(passage + "\n", "")
+
+
 def test_personal_data_matches_plain_patterns(spark):
     # Made-up addresses and numbers.
     texts = ["a@b.com_c@d.com, x+y@z.w.", "1.2.3.4.5 300.1.1.1 é 😀 0001.2.3.4", "4111 1111 1111 1111, 4111-1111-1111-1112",

@@ -8,8 +8,10 @@ fresh folder per run (see ``fleetlens.sources.locations``).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetlens.operators.aggregates import materialize
+from fleetlens.operators.feed_counts import feed_counts
 from fleetlens.plans import composite, exposure, forecast, fuel, reports, review, risk, runs, summaries, timeseries
 from fleetlens.sources import catalog, files, inspect, locations, repair
 from fleetlens.sources.schemas import FLEET_TABLES
@@ -197,8 +199,9 @@ def fleet_reports(spark: SparkSession, base: str) -> DataFrame:
     """
     catalog.register_locations(spark, REPORT_DATABASE, {name: table_path(base, name) for name in FLEET_TABLES})
     r = runs.registered_tables(spark, REPORT_DATABASE)
+    counts = materialize(feed_counts(r["geolocation"]))
     frames = runs.fleet_report_frames(
-        r["trucks"], r["geolocation"], r["fuel_log"], r["driver_risk"], r["model_risk"], r["city_risk"]
+        r["trucks"], r["geolocation"], counts, r["fuel_log"], r["driver_risk"], r["model_risk"], r["city_risk"]
     )
     return runs.print_reports(spark, frames)
 
@@ -473,8 +476,17 @@ def dual_concern_watchlist(spark: SparkSession, base: str) -> DataFrame:
 
 
 def explain_driver(spark: SparkSession, base: str) -> DataFrame:
-    """Driver A7's risk-factor components, raw sum and factor."""
-    return risk.explain_driver(_scored(_t(spark, base)))
+    """Driver A7's risk-factor components, raw sum and factor.
+
+    Only the scales need all drivers. The rest is built for this one, so that the filter reaches the scans.
+    """
+    t, driver = _t(spark, base), "A7"
+    own = F.col("driverid") == driver
+    mpg = _driver_mpg(t)
+    warnings = fuel.fuel_warnings(mpg.where(own), _history(t))
+    profile = risk.driver_profile(t.driver_risk.where(own), warnings, t.model_risk, t.city_risk, t.geolocation)
+    scales = risk.risk_scales(t.driver_risk, mpg, t.model_risk)
+    return risk.explain_driver(risk.with_risk_factor(profile, *scales), driver)
 
 
 # Places and hours

@@ -21,6 +21,7 @@ from fleetlens.functions.bands import (
     band_at_least,
 )
 from fleetlens.functions.numeric import round_half_up
+from fleetlens.operators.feed_counts import count_of, mean_speed, observations
 from fleetlens.operators.topk import top_k
 from fleetlens.plans.summaries import risky_rows
 
@@ -98,12 +99,13 @@ def model_performance(
 def geo_hotspots(geo: DataFrame, city_risk: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` (city, state) pairs with most risky observations, with the city's reported risk."""
     per_place = (
-        geo.groupBy("city", "state")
+        observations(geo)
+        .groupBy("city", "state")
         .agg(
-            F.count(F.lit(1)).alias("total_events"),
-            F.sum("event_ind").cast("long").alias("risky_events"),
-            F.avg("velocity").alias("avg_velocity"),
-            F.sum("idling_ind").cast("long").alias("idling_events"),
+            F.sum("observations").alias("total_events"),
+            count_of("event_ind").alias("risky_events"),
+            mean_speed().alias("avg_velocity"),
+            count_of("idling_ind").alias("idling_events"),
         )
         .filter(F.col("risky_events") > 0)
     )
@@ -134,12 +136,15 @@ def geo_hotspots(geo: DataFrame, city_risk: DataFrame, k: int = 20) -> DataFrame
 def driver_event_mix(geo: DataFrame, trucks: DataFrame, driver_risk: DataFrame, k: int = 20) -> DataFrame:
     """Per driver, counts of each risky label beside the reported count; top ``k`` by total."""
     per_driver = (
-        risky_rows(geo)
+        risky_rows(observations(geo))
         .filter(F.col("driverid").isNotNull())
         .groupBy("driverid")
         .agg(
-            *[F.count_if(F.col("event") == F.lit(label)).alias(name) for label, name in RISKY_LABELS],
-            F.count(F.lit(1)).alias("total_risky_events"),
+            *[
+                F.sum(F.when(F.col("event") == F.lit(label), F.col("observations")).otherwise(0)).alias(name)
+                for label, name in RISKY_LABELS
+            ],
+            F.sum("observations").alias("total_risky_events"),
         )
     )
     joined = per_driver.join(trucks.select("driverid", "model"), "driverid").join(
@@ -212,11 +217,12 @@ def idling_report(
 ) -> DataFrame:
     """Driver and city pairs with more than ``min_idle`` idling observations; top ``k``."""
     per_pair = (
-        geo.filter(F.col("driverid").isNotNull())
+        observations(geo)
+        .filter(F.col("driverid").isNotNull())
         .groupBy("driverid", "city")
         .agg(
-            F.count(F.lit(1)).alias("total_observations"),
-            F.sum("idling_ind").cast("long").alias("idling_count"),
+            F.sum("observations").alias("total_observations"),
+            count_of("idling_ind").alias("idling_count"),
         )
         .filter(F.col("idling_count") > min_idle)
     )
@@ -238,12 +244,12 @@ def idling_report(
 
 def state_summary(geo: DataFrame) -> DataFrame:
     """Per state: distinct drivers and cities, observations, risky share and mean speed."""
-    grouped = geo.groupBy("state").agg(
+    grouped = observations(geo).groupBy("state").agg(
         F.count_distinct("driverid").alias("unique_drivers"),
         F.count_distinct("city").alias("unique_cities"),
-        F.count(F.lit(1)).alias("total_events"),
-        F.sum("event_ind").cast("long").alias("risky_events"),
-        F.avg("velocity").alias("_avg"),
+        F.sum("observations").alias("total_events"),
+        count_of("event_ind").alias("risky_events"),
+        mean_speed().alias("_avg"),
     )
     return grouped.select(
         "state",
@@ -290,8 +296,9 @@ def fleet_overview(trucks: DataFrame, driver_risk: DataFrame, driver_mpg: DataFr
     def metric(df: DataFrame, name: str, value) -> DataFrame:
         return df.agg(value.cast("double").alias("value")).select(F.lit(name).alias("metric"), "value")
 
-    geo_totals = geo.agg(
-        F.count(F.lit(1)).cast("double").alias("n"), F.sum("event_ind").cast("double").alias("r")
+    geo_totals = observations(geo).agg(
+        F.coalesce(F.sum("observations"), F.lit(0)).cast("double").alias("n"),
+        count_of("event_ind").cast("double").alias("r"),
     ).select(
         F.inline(
             F.array(

@@ -24,6 +24,7 @@ from fleetlens.functions.bands import (
 )
 from fleetlens.functions.numeric import clip, flag, ratio, round_half_even
 from fleetlens.operators.aggregates import global_scalar
+from fleetlens.operators.feed_counts import observations
 from fleetlens.operators.topk import top_k
 
 PROFILE_COLUMNS = (
@@ -94,21 +95,17 @@ def driver_locations(geo: DataFrame) -> DataFrame:
     Rows sharing an ``event_seq`` are copies, so the value at the largest sequence number is
     the same whichever copy a step saw.
     """
-    seq = F.col("event_seq")
-
-    def known_seq(col: str) -> Column:
-        return F.when(F.col(col).isNotNull(), seq)
-
     per_place = (
-        geo.filter(F.col("driverid").isNotNull())
+        observations(geo)
+        .filter(F.col("driverid").isNotNull())
         .groupBy("driverid", "city", "state")
         .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.max(seq).alias("seq"),
-            F.max_by("latitude", known_seq("latitude")).alias("lat"),
-            F.max(known_seq("latitude")).alias("lat_seq"),
-            F.max_by("longitude", known_seq("longitude")).alias("lon"),
-            F.max(known_seq("longitude")).alias("lon_seq"),
+            F.sum("observations").alias("n"),
+            F.max("event_seq").alias("seq"),
+            F.max_by("latitude", "latitude_seq").alias("lat"),
+            F.max("latitude_seq").alias("lat_seq"),
+            F.max_by("longitude", "longitude_seq").alias("lon"),
+            F.max("longitude_seq").alias("lon_seq"),
         )
     )
     state_seq = F.when(F.col("state").isNotNull(), F.col("seq"))

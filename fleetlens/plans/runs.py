@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.operators.aggregates import materialize
+from fleetlens.operators.feed_counts import feed_counts
 from fleetlens.plans import composite, forecast, fuel, reports, risk, summaries, timeseries
 from fleetlens.sources.catalog import land_tables, publish_table, register_tables
 from fleetlens.sources.files import read_csv_inferred, write_csv
@@ -121,24 +122,28 @@ def fuel_forecast_standalone(spark: SparkSession, trucks_csv: str, export_root:
 def fleet_report_frames(
     trucks: DataFrame,
     geo: DataFrame,
+    counts: DataFrame,
     fuel_log: DataFrame,
     driver_risk: DataFrame,
     model_risk: DataFrame,
     city_risk: DataFrame,
 ) -> dict[str, DataFrame]:
-    """The ten fleet reports by name."""
+    """The ten fleet reports by name.
+
+    ``counts`` is the feed counted by ``feed_counts``; only the speed quantiles need the feed itself.
+    """
     mpg = summaries.driver_mpg(fuel_log)
     return {
         "driver_ranking": reports.driver_ranking(driver_risk, mpg, trucks),
         "model_performance": reports.model_performance(trucks, driver_risk, mpg, model_risk),
-        "geo_hotspots": reports.geo_hotspots(geo, city_risk),
-        "driver_event_mix": reports.driver_event_mix(geo, trucks, driver_risk),
+        "geo_hotspots": reports.geo_hotspots(counts, city_risk),
+        "driver_event_mix": reports.driver_event_mix(counts, trucks, driver_risk),
         "mpg_by_risk_group": reports.mpg_by_risk_group(driver_risk, mpg),
         "velocity_by_event": reports.velocity_by_event(geo),
-        "idling_report": reports.idling_report(geo, trucks, driver_risk),
-        "state_summary": reports.state_summary(geo),
+        "idling_report": reports.idling_report(counts, trucks, driver_risk),
+        "state_summary": reports.state_summary(counts),
         "driver_model_mismatch": reports.driver_model_mismatch(trucks, driver_risk, model_risk, mpg),
-        "fleet_overview": reports.fleet_overview(trucks, driver_risk, mpg, geo),
+        "fleet_overview": reports.fleet_overview(trucks, driver_risk, mpg, counts),
     }
 
 
@@ -182,8 +187,9 @@ def nightly_run(
     register_tables(spark, database, landing_root, names)
     steps.append(("register_fleet_tables", len(list(names))))
     t = registered_tables(spark, database)
+    counts = materialize(feed_counts(t["geolocation"]))
     frames = fleet_report_frames(
-        t["trucks"], t["geolocation"], t["fuel_log"], t["driver_risk"], t["model_risk"], t["city_risk"]
+        t["trucks"], t["geolocation"], counts, t["fuel_log"], t["driver_risk"], t["model_risk"], t["city_risk"]
     )
     printed = print_reports(spark, frames)
     steps.append(("fleet_reports", printed.count()))
@@ -194,11 +200,11 @@ def nightly_run(
     export_fuel_warnings(warnings, f"{export}/fuel_warnings")
     steps.append(("fuel_warnings", warnings.count()))
     scored = materialize(
-        risk.scored_profile(t["driver_risk"], warnings, t["model_risk"], t["city_risk"], t["geolocation"])
+        risk.scored_profile(t["driver_risk"], warnings, t["model_risk"], t["city_risk"], counts)
     )
     export_comprehensive_risk(scored, f"{export}/comprehensive_risk")
     steps.append(("comprehensive_risk", scored.count()))
-    scores = composite.composite_risk(t["driver_risk"], mpg, t["geolocation"], t["trucks"], t["model_risk"])
+    scores = composite.composite_risk(t["driver_risk"], mpg, counts, t["trucks"], t["model_risk"])
     saved_scores = save_composite_risk(spark, scores, table_root, f"{export}/driver_risk_scores")
     steps.append(("composite_risk", saved_scores.count()))
     projection, _ = fuel_forecast(spark, t["trucks"], table_root, f"{export}/forecast")

@@ -5,7 +5,7 @@ and keeps each register's smallest hash in two bytes: the count of leading zeros
 them. Documents that share a whole band of registers are candidates. So that a group of copies never
 turns into all its pairs, each band's members are compared with one of them, the one that shares
 most bands with others; only members that are not close enough to it are compared with the rest,
-in blocks. Every link is confirmed on the full sets before documents are joined into components.
+in blocks, those far from it by their sketches first. Every link is confirmed on the full sets before documents are joined into components.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.llm.bit_filter import mark_members
@@ -30,8 +30,8 @@ REGISTERS = BANDS * BAND_REGISTERS
 #: Bits kept after the leading one of a register's smallest hash.
 MANTISSA_BITS = 10
 EMPTY = 0xFFFF
-#: Candidates whose sketches show less are too far from a band's centre to be compared there. A
-#: link between two of them is found through the other bands that they share.
+#: Documents whose sketches show less are not compared on their full sets. Two with similarity 0.8
+#: show less with a chance under 1e-20.
 LEAST_ESTIMATE = 0.4
 #: Documents per side of a block of comparisons.
 BLOCK = 1024
@@ -94,10 +94,10 @@ def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([ids, pa.array(band[filled].view(np.int64))], ["id", "band"])
 
 
-def _close_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _compare_sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         similarity = estimate(_matrix(batch.column("centre_registers")), _matrix(batch.column("registers")))
-        yield batch.select(["centre", "id"]).filter(pa.array(similarity >= LEAST_ESTIMATE))
+        yield batch.select(["centre", "id"]).append_column("close", pa.array(similarity >= LEAST_ESTIMATE))
 
 
 def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
@@ -175,19 +175,23 @@ def near_duplicates(
     centres = members.join(company, "id").groupBy("band").agg(
         F.max_by("id", F.struct("company", -F.col("id"))).alias("centre")
     )
-    pairs = members.join(staged(centres, "band_centres"), "band").where("id <> centre").select("centre", "id").distinct()
+    centred = members.join(staged(centres, "band_centres"), "band").where("id <> centre").select("band", "centre", "id")
+    centred = staged(centred, "centred_members")
     sketched = nodes.select("id", "registers")
     of_centres = sketched.toDF("centre", "centre_registers")
-    pairs = pairs.join(sketched, "id").join(of_centres, "centre").mapInArrow(_close_pairs, "centre long, id long")
-    pairs = staged(pairs, "pairs")
+    pairs = centred.select("centre", "id").distinct().join(sketched, "id").join(of_centres, "centre")
+    pairs = staged(pairs.mapInArrow(_compare_sketches, "centre long, id long, close boolean"), "pairs")
+    far = staged(_far_from_centre(centred, pairs, sketched), "far_members")
+    pairs = pairs.where("close").select("centre", "id")
 
-    involved = pairs.select("id").union(pairs.select("centre")).distinct()
+    involved = pairs.select("id").union(pairs.select("centre")).union(far.select("id")).distinct()
     asked = mark_members(docs, F.xxhash64("doc_id"), involved, F.xxhash64("id"), "asked").where("asked")
     texts = staged(asked.select(F.col("doc_id").alias("id"), "text").dropDuplicates(["id"]), "texts")
     both = pairs.join(texts, "id").join(texts.toDF("centre", "centre_text"), "centre")
     pairs = staged(both.mapInArrow(_confirm(percent), "centre long, id long, linked boolean"), "confirmed")
 
-    links = pairs.where("linked").select("centre", "id").union(_links_off_centre(pairs, texts, percent))
+    off_centre = _links_off_centre(pairs.unionByName(far.withColumn("linked", F.lit(False))), texts, percent)
+    links = pairs.where("linked").select("centre", "id").union(off_centre)
     components = connected_components(links)
     named = nodes.join(components, "id", "left").select(
         "n_shingles", "set_key", F.coalesce("component", "id").alias("component")
@@ -200,34 +204,51 @@ def near_duplicates(
     )
 
 
-def _links_off_centre(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """Links between the members of a centre of which one at least is not linked to the centre.
+def _in_blocks(members: DataFrame, group: str, asks: Column) -> DataFrame:
+    """The members of each group of which some ask and all answer, dealt into blocks.
 
-    Such members ask, and all members answer. Both are dealt into blocks, and each task compares one
-    block of askers with one of answerers.
+    Each pair of an ask_block and an answer_block holds one block of askers and one of answerers, so
+    that one task compares them. Groups in which nobody could answer go.
     """
-    sizes = pairs.groupBy("centre").agg(
-        F.count(F.when(~F.col("linked"), 1)).alias("askers"), F.count(F.lit(1)).alias("answerers")
-    )
+    members = members.withColumn("asks", asks)
+    sizes = members.groupBy(group).agg(F.count(F.when(F.col("asks"), 1)).alias("askers"), F.count(F.lit(1)).alias("answerers"))
     sizes = sizes.where("askers > 0 and answerers > 1").select(
-        "centre",
+        group,
         F.ceil(F.col("askers") / BLOCK).alias("ask_blocks"),
         F.ceil(F.col("answerers") / BLOCK).alias("answer_blocks"),
     )
-    members = pairs.join(sizes, "centre")
+    members = members.join(staged(sizes, "block_counts"), group)  # as a table, the join can split a hot group
     own = F.abs(F.xxhash64("id") % 1_000_003)
-    asks = members.where(~F.col("linked")).select(
-        "centre", "id", "linked", F.lit(True).alias("asks"),
-        (own % F.col("ask_blocks")).alias("ask_block"),
-        F.explode(F.sequence(F.lit(0).cast("long"), F.col("answer_blocks") - 1)).alias("answer_block"),
-    )
-    answers = members.select(
-        "centre", "id", "linked", F.lit(False).alias("asks"),
-        F.explode(F.sequence(F.lit(0).cast("long"), F.col("ask_blocks") - 1)).alias("ask_block"),
-        (own % F.col("answer_blocks")).alias("answer_block"),
-    )
+    every = {side: F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"{side}_blocks") - 1)) for side in ("ask", "answer")}
+    asking = members.where("asks").withColumn("ask_block", own % F.col("ask_blocks")).withColumn("answer_block", every["answer"])
+    answering = members.withColumn("asks", F.lit(False)).withColumn("ask_block", every["ask"])
+    answering = answering.withColumn("answer_block", own % F.col("answer_blocks"))
+    others = [name for name in members.columns if name not in ("asks", "ask_blocks", "answer_blocks")]
+    dealt = asking.unionByName(answering).groupBy("ask_block", "answer_block", *others)
+    return dealt.agg(F.max("asks").alias("asks"))
+
+
+def _far_from_centre(centred: DataFrame, pairs: DataFrame, sketched: DataFrame) -> DataFrame:
+    """(centre, id) of the members far from their band's centre whose sketch is close to another member's."""
+    members = centred.join(pairs, ["centre", "id"])
+    block = ["band", "ask_block", "answer_block"]
+
+    def compare(group: pa.Table) -> pa.Table:
+        registers = _matrix(group.column("registers").combine_chunks())
+        close = np.zeros(len(registers), bool)
+        for one in np.flatnonzero(group.column("asks").to_numpy()):
+            near = estimate(registers[one], registers) >= LEAST_ESTIMATE
+            near[one] = False
+            close[one] = near.any()
+        return group.select(["centre", "id"]).filter(pa.array(close))
+
+    rows = _in_blocks(members, "band", ~F.col("close")).join(sketched, "id")
+    return rows.groupBy(*block).applyInArrow(compare, "centre long, id long").distinct()
+
+
+def _links_off_centre(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Links between the members of a centre of which one at least is not linked to the centre."""
     block = ["centre", "ask_block", "answer_block"]
-    rows = asks.unionByName(answers).groupBy(*block, "id", "linked").agg(F.max("asks").alias("asks"))
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         groups = np.where(group["linked"], 0, np.arange(1, len(group) + 1))
@@ -235,4 +256,5 @@ def _links_off_centre(pairs: DataFrame, texts: DataFrame, percent: int) -> DataF
         links = find_links(group["id"].tolist(), sets, groups, group["asks"].to_numpy(), percent)
         return pd.DataFrame(links, columns=["centre", "id"], dtype="int64")
 
-    return rows.join(texts, "id").groupBy(*block).applyInPandas(compare, "centre long, id long")
+    rows = _in_blocks(pairs, "centre", ~F.col("linked")).join(texts, "id")
+    return rows.groupBy(*block).applyInPandas(compare, "centre long, id long")

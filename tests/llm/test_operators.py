@@ -9,6 +9,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,7 +19,7 @@ from fleetlens.llm.language_id import identify_languages, suffix_automaton
 from fleetlens.llm.language_model import score_texts
 from fleetlens.llm.line_templates import drop_recurring_lines
 from fleetlens.llm.mixing import mix_sources
-from fleetlens.llm.near_duplicates import near_duplicates
+from fleetlens.llm.near_duplicates import BAND_REGISTERS, BANDS, EMPTY, near_duplicates, registers_of, shingle_sets
 from fleetlens.llm.packing import best_fit, pack_documents
 from fleetlens.llm.personal_data import find_personal_data
 from fleetlens.llm.quality import judge_quality
@@ -90,6 +91,31 @@ def test_near_duplicates_match_all_pairs(docs, rows):
     }
 
 
+def test_near_duplicates_far_from_every_centre_are_linked(spark):
+    """Each band that two near copies share has a centre that is unlike both."""
+    rnd = random.Random(9)
+
+    def bands(text: str) -> np.ndarray:
+        return registers_of(shingle_sets(pa.array([text], pa.large_string()))[0], 1).reshape(BANDS, BAND_REGISTERS)
+
+    words = [f"{word}{i}" for i, word in enumerate(prose(rnd, 300).split())]
+    one, other = " ".join(words), " ".join("edited" if i % 75 == 40 else word for i, word in enumerate(words))
+    phrases = [" ".join(words[i : i + 5]) for i in range(len(words) - 4)]
+    held = [bands(phrase) for phrase in phrases]
+    texts = [one, other]
+    for band in np.flatnonzero((bands(one) == bands(other)).all(axis=1)):
+        ours = bands(one)[band]
+        least = [p for p, h in zip(phrases, held, strict=True) if ((h[band] == ours) & (ours != EMPTY)).any()]
+        while True:
+            crowd = [f"{word}{rnd.random()}" for word in prose(rnd, 40).split()]
+            centre = " ".join([*crowd, *(f"{phrase} {rnd.random()}" for phrase in least)])
+            if (bands(centre)[band] == ours).all():
+                break
+        texts += [centre, *(" ".join([*crowd, f"end{i}"]) for i in range(12))]
+    found = by_id(near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 85))
+    assert (found[0].component_id, found[1].component_id) == (0, 0)
+
+
 def test_connected_components_of_chains_and_loops(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 99), (99, 98), (98, 100), (7, 7), (200, 200)]
     found = dict(connected_components(spark.createDataFrame(links, "a long, b long")).collect())

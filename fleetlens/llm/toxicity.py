@@ -195,14 +195,17 @@ def _clauses(offences: np.ndarray, slights: np.ndarray):
     return read
 
 
-def fit_weights(counts: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Logistic weights of an offset and the logarithms of the counts, by Newton's method."""
+def fit_weights(counts: np.ndarray, toxic: np.ndarray, worth: np.ndarray) -> np.ndarray:
+    """Logistic weights of an offset and the logarithms of the counts, by Newton's method.
+
+    Each row counts as ``worth`` rows.
+    """
     inputs = np.hstack([np.ones((len(counts), 1)), np.log1p(counts)])
     weights = np.zeros(inputs.shape[1])
     for _ in range(25):
         chance = 1 / (1 + np.exp(-inputs @ weights))
-        slope = inputs.T @ (toxic - chance) - 0.1 * weights
-        curve = (inputs * (chance * (1 - chance))[:, None]).T @ inputs + 0.1 * np.eye(len(weights))
+        slope = inputs.T @ (worth * (toxic - chance)) - 0.1 * weights
+        curve = (inputs * (worth * chance * (1 - chance))[:, None]).T @ inputs + 0.1 * np.eye(len(weights))
         weights += np.linalg.solve(curve, slope)
     return weights
 
@@ -216,21 +219,29 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     known = labels.select(F.col(id_col).alias("doc_id"), F.col("toxic").cast("double").alias("toxic")).where("toxic in (0, 1)")
-    sample = sample_by_label(known, "toxic", "doc_id", SAMPLE_ROWS)
+    sample = sample_by_label(known, "toxic", "doc_id", SAMPLE_ROWS, weight="worth")
     # A few thousand ids, so the texts stay where they are read.
     labelled = staged(rows.join(F.broadcast(sample), "doc_id"), "toxic_sample")
     labelled = staged(_without_copies(labelled), "toxic_sample")
     found = labelled.select("text", "toxic").mapInArrow(_candidates, "key long, bad long, n long")
     found = found.groupBy("key").agg(F.sum("bad").alias("bad"), F.sum("n").alias("n"))
-    toxic, everything = labelled.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.count(F.lit(1))).first()
+    toxic, everything, toxic_worth, clean_worth = labelled.agg(
+        F.coalesce(F.sum("toxic"), F.lit(0)),
+        F.count(F.lit(1)),
+        *(F.coalesce(F.max(F.when(F.col("toxic") == label, F.col("worth"))), F.lit(1.0)) for label in (1, 0)),
+    ).first()
     least = EVIDENCE_BITS / math.log2((everything + 1) / (toxic + 0.5))
-    found = found.where((F.col("bad") >= least) & (F.col("bad") >= SLIGHT_PRECISION * F.col("n")))
+    # The sample may hold more of one class than the labels do; precision is that among all labels.
+    bad_worth = toxic_worth * F.col("bad")
+    found = found.withColumn("precision", bad_worth / (bad_worth + clean_worth * (F.col("n") - F.col("bad"))))
+    found = found.where((F.col("bad") >= least) & (F.col("precision") >= SLIGHT_PRECISION))
     found = found.orderBy(F.desc("bad"), "key").limit(MAX_OFFENCES).toPandas().sort_values("key")
-    sure = found["bad"] >= OFFENCE_PRECISION * found["n"]
+    sure = found["precision"] >= OFFENCE_PRECISION
     read = _clauses(*(found["key"][chosen].to_numpy(np.int64) for chosen in (sure, ~sure)))
     schema = f"doc_id {dict(rows.dtypes)['doc_id']}, " + ", ".join(f"{kind} double" for kind in KINDS)
     learned = labelled.select("doc_id", "text").mapInArrow(read, schema).join(F.broadcast(sample), "doc_id").toPandas()
-    weights = fit_weights(learned[list(KINDS)].to_numpy(float), learned["toxic"].to_numpy(float)).tolist()
+    toxic, worth = (learned[name].to_numpy(float) for name in ("toxic", "worth"))
+    weights = fit_weights(learned[list(KINDS)].to_numpy(float), toxic, worth).tolist()
     total = F.lit(weights[0])
     for weight, kind in zip(weights[1:], KINDS, strict=True):
         total += weight * F.log1p(kind)

@@ -13,6 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from fleetlens.llm import toxicity
 from fleetlens.llm.components import connected_components
 from fleetlens.llm.exact_duplicates import exact_duplicates
 from fleetlens.llm.language_id import identify_languages, suffix_automaton
@@ -280,6 +281,17 @@ def test_toxicity_is_learned_from_labels(spark):
     assert 0 <= found[900].score < 0.7
 
 
+def test_toxicity_does_not_depend_on_how_the_classes_are_sampled(spark, monkeypatch):
+    # Made-up texts: of those with the made-up word, 200 are toxic and 200 are not.
+    rnd = random.Random(7)
+    rows = [(i, prose(rnd, 40) + (" zorgle." if i % 8 < 2 else "."), int(i % 8 == 0)) for i in range(1600)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    monkeypatch.setattr(toxicity, "SAMPLE_ROWS", 200)
+    found = by_id(score_toxicity(frame.drop("toxic"), frame))
+    assert all(r.slighting == 0 for r in found.values())
+    assert math.isclose(sum(r.score for r in found.values()), 200, rel_tol=0.2)
+
+
 @pytest.mark.parametrize("operator", [
     exact_duplicates, near_duplicates, drop_recurring_lines, find_personal_data, pack_documents,
     lambda d: mix_sources(d, d.select("source", F.lit(1).alias("weight"))),

@@ -121,16 +121,19 @@ def _covered(rule: list[Condition], values: np.ndarray) -> np.ndarray:
     return np.logical_and.reduce([c.holds(values) for c in rule]) if rule else np.ones(len(values), bool)
 
 
-def _precision(rule: list[Condition], values: np.ndarray, bad: np.ndarray) -> float:
+def _precision(rule: list[Condition], values: np.ndarray, bad: np.ndarray, worth: np.ndarray) -> float:
     covered = _covered(rule, values)
-    return (bad[covered].sum() + 1) / (covered.sum() + 2)
+    return (worth[covered & bad].sum() + 1) / (worth[covered].sum() + 2)
 
 
-def _grow(values: np.ndarray, bad: np.ndarray) -> list[Condition]:
+def _grow(values: np.ndarray, bad: np.ndarray, worth: np.ndarray) -> list[Condition]:
+    def bad_share(rows: np.ndarray) -> float:
+        return worth[rows & bad].sum() / worth[rows].sum()
+
     rule: list[Condition] = []
     inside = np.ones(len(values), bool)
-    while len(rule) < MAX_CONDITIONS and bad[inside].mean() < 1:
-        before, best = np.log2(bad[inside].mean()), (0.0, None)
+    while len(rule) < MAX_CONDITIONS and not bad[inside].all():
+        before, best = np.log2(bad_share(inside)), (0.0, None)
         for trait in range(values.shape[1]):
             seen = np.unique(np.quantile(values[inside, trait], np.linspace(0, 1, 65), method="lower"))
             for threshold in (seen[1:] + seen[:-1]) / 2:
@@ -139,7 +142,7 @@ def _grow(values: np.ndarray, bad: np.ndarray) -> list[Condition]:
                     held = inside & condition.holds(values)
                     found = bad[held].sum()
                     if found >= MIN_COVERED:
-                        best = max(best, (found * (np.log2(found / held.sum()) - before), condition), key=lambda b: b[0])
+                        best = max(best, (found * (np.log2(bad_share(held)) - before), condition), key=lambda b: b[0])
         if best[1] is None:
             break
         rule.append(best[1])
@@ -147,17 +150,20 @@ def _grow(values: np.ndarray, bad: np.ndarray) -> list[Condition]:
     return rule
 
 
-def learn_rules(values: np.ndarray, bad: np.ndarray) -> list[list[Condition]]:
-    """Rules that reject documents, in the order found; none if nothing separates the classes well."""
+def learn_rules(values: np.ndarray, bad: np.ndarray, worth: np.ndarray) -> list[list[Condition]]:
+    """Rules that reject documents, in the order found; none if nothing separates the classes well.
+
+    Each row counts as ``worth`` rows, so that a sample with more of one class gives true precisions.
+    """
     held_back = np.arange(len(values)) % 3 == 0
     rules: list[list[Condition]] = []
     left = np.ones(len(values), bool)
     while len(rules) < MAX_RULES and bad[left & ~held_back].sum() >= MIN_COVERED:
-        rule = _grow(values[left & ~held_back], bad[left & ~held_back])
-        check = (values[left & held_back], bad[left & held_back])
+        grown, check = ((values[rows], bad[rows], worth[rows]) for rows in (left & ~held_back, left & held_back))
+        rule = _grow(*grown)
         while len(rule) > 1 and _precision(rule[:-1], *check) >= _precision(rule, *check):
             rule = rule[:-1]
-        if not rule or _precision(rule, values[left], bad[left]) < MIN_PRECISION:
+        if not rule or _precision(rule, values[left], bad[left], worth[left]) < MIN_PRECISION:
             break
         rules.append(rule)
         left &= ~_covered(rule, values)
@@ -189,8 +195,10 @@ def judge_quality(
     measured = staged(measure_texts(docs, id_col, text_col), "text_counts")
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     known = labels.select(F.col(id_col).alias("doc_id"), F.col(label_col).alias("label")).where("label in (0, 1)")
-    sample = sample_by_label(known, "label", "doc_id", SAMPLE_ROWS)
-    rows = measured.where(~failed).join(sample, "doc_id").select("doc_id", "label", *(c.alias(n) for n, c in traits().items()))
+    sample = sample_by_label(known, "label", "doc_id", SAMPLE_ROWS, weight="worth")
+    rows = measured.where(~failed).join(sample, "doc_id")
+    rows = rows.select("doc_id", "label", "worth", *(c.alias(n) for n, c in traits().items()))
     learned = rows.orderBy("doc_id").toPandas()
-    rules = learn_rules(learned[list(traits())].to_numpy(float), learned["label"].to_numpy() == 0)
+    values, worth = learned[list(traits())].to_numpy(float), learned["worth"].to_numpy(float)
+    rules = learn_rules(values, learned["label"].to_numpy() == 0, worth)
     return measured.select("*", failed.alias("base_failed"), (~failed & as_expression(rules)).alias("kept"))

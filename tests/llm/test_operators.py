@@ -13,7 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from fleetlens.llm import toxicity
+from fleetlens.llm import quality, toxicity
 from fleetlens.llm.components import connected_components
 from fleetlens.llm.exact_duplicates import exact_duplicates
 from fleetlens.llm.language_id import identify_languages, suffix_automaton
@@ -265,6 +265,15 @@ def test_quality_counts_and_rules(spark):
     assert (found[901].n_words, found[901].kept) == (0, False)
 
 
+def test_quality_rules_are_as_precise_as_on_all_labels(spark, monkeypatch):
+    # Texts with marks are bad in 200 of 250 cases, too few for a rule; an even sample shows 200 of about 205.
+    rnd = random.Random(5)
+    rows = [(i, " ".join(w + "#" * (i < 250) for w in prose(rnd, 30).split()), int(i >= 200)) for i in range(2400)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    monkeypatch.setattr(quality, "SAMPLE_ROWS", 200)
+    assert judge_quality(frame.drop("quality"), frame).where("not kept and not base_failed").count() == 0
+
+
 def test_clauses_are_read_in_order():
     assert read_clause(["target", "offence"]) == {"insult", "aimed"}
     assert read_clause(["negation", "offence"]) == {"insult", "denied"}

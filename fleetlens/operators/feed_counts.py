@@ -10,28 +10,33 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 GROUP = ("driverid", "city", "state", "event", "event_ind", "idling_ind")
+#: Marks, in a column's metadata, a table whose rows stand for several observations each.
+COUNTED = "counted_observations"
 
 
 def observations(feed: DataFrame) -> DataFrame:
-    """Each row with the number of observations that it stands for and the sums over them."""
-    if "observations" in feed.columns:
+    """Each row with the number of observations that it stands for and the sums over them.
+
+    Sums are added for the columns that the feed has, so a report needs only those that it uses.
+    """
+    if any(field.metadata.get(COUNTED) for field in feed.schema):
         return feed
     seq = F.col("event_seq")
-    return feed.withColumns(
-        {
-            "observations": F.lit(1).cast("long"),
-            "speed_sum": F.col("velocity").cast("long"),
-            "speeds": F.col("velocity").isNotNull().cast("long"),
-            "latitude_seq": F.when(F.col("latitude").isNotNull(), seq),
-            "longitude_seq": F.when(F.col("longitude").isNotNull(), seq),
-        }
-    )
+    derived = {"observations": F.lit(1).cast("long")}
+    if "velocity" in feed.columns:
+        derived["speed_sum"] = F.col("velocity").cast("long")
+        derived["speeds"] = F.col("velocity").isNotNull().cast("long")
+    for name in ("latitude", "longitude"):
+        if name in feed.columns and "event_seq" in feed.columns:
+            derived[f"{name}_seq"] = F.when(F.col(name).isNotNull(), seq)
+    return feed.withColumns(derived)
 
 
 def feed_counts(feed: DataFrame) -> DataFrame:
     """One row per driver, place, label and indicators, with counts, speed sums and latest positions."""
     return observations(feed).groupBy(*GROUP).agg(
-        *[F.sum(name).alias(name) for name in ("observations", "speed_sum", "speeds")],
+        F.sum("observations").alias("observations", metadata={COUNTED: True}),
+        *[F.sum(name).alias(name) for name in ("speed_sum", "speeds")],
         F.max("event_seq").alias("event_seq"),
         *[F.max_by(name, f"{name}_seq").alias(name) for name in ("latitude", "longitude")],
         *[F.max(f"{name}_seq").alias(f"{name}_seq") for name in ("latitude", "longitude")],

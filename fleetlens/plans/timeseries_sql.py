@@ -7,6 +7,11 @@ UNPIVOT_MONTHS_SQL = with_ctes([TRUCKS_D, LONG], "SELECT * FROM long")
 
 MONTHLY_SERIES_SQL = with_ctes([TRUCKS_D, LONG, SERIES], "SELECT * FROM series")
 
+TIME_SERIES_PREP_SQL = with_ctes(
+    [TRUCKS_D, LONG, SERIES],
+    "SELECT driverid, truckid, model, year_month, miles, gas, mpg, year, month, date, quarter FROM series",
+)
+
 MONTHLY_REPORT_SQL = with_ctes(
     [TRUCKS_D, LONG, SERIES],
     f"""SELECT year_month, count(DISTINCT driverid) AS active_drivers,

@@ -50,7 +50,7 @@ CASES = {
     "seasonal_patterns": (jobs.seasonal_patterns, timeseries_sql.SEASONAL_PATTERNS_SQL),
     "lag_features": (jobs.lag_features, timeseries_sql.LAG_FEATURES_SQL),
     "time_split": (jobs.time_split, timeseries_sql.TIME_SPLIT_SQL),
-    "time_series_prep": (jobs.time_series_prep, timeseries_sql.MONTHLY_SERIES_SQL),
+    "time_series_prep": (jobs.time_series_prep, timeseries_sql.TIME_SERIES_PREP_SQL),
     "mpg_history": (jobs.mpg_history, fuel_sql.MPG_HISTORY_SQL),
     "driver_baseline": (jobs.driver_baseline, fuel_sql.DRIVER_BASELINE_SQL),
     "model_baseline": (jobs.model_baseline, fuel_sql.MODEL_BASELINE_SQL),

@@ -1,7 +1,7 @@
 """The corpus jobs: each applies one operator of this package to the tables of a folder.
 
 Each takes (spark, table folder) and reads ``documents`` (doc_id, text, lang, source), some also
-``labels`` (doc_id, quality, toxic). The operators live in the modules beside this one and take
+``labels`` (doc_id, quality, toxic) or ``embeddings`` (vec_id, embedding, label). The operators live in the modules beside this one and take
 DataFrames; what a job adds are its parameters and compact columns such as counts and checksums.
 """
 
@@ -16,9 +16,11 @@ from fleetlens.llm.language_model import score_texts
 from fleetlens.llm.line_templates import drop_recurring_lines
 from fleetlens.llm.mixing import mix_sources
 from fleetlens.llm.near_duplicates import near_duplicates
+from fleetlens.llm.near_vectors import near_vectors
 from fleetlens.llm.packing import pack_documents
 from fleetlens.llm.personal_data import KINDS, find_personal_data
 from fleetlens.llm.quality import judge_quality
+from fleetlens.llm.source_divergence import source_divergence
 from fleetlens.llm.toxicity import score_toxicity
 from fleetlens.llm.words import fold
 from fleetlens.sources.tables import read_table
@@ -116,3 +118,13 @@ def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
     labels = read_table(spark, base, "labels").where(~_in_fold(3, 1))
     scored = score_toxicity(_documents(spark, base), labels)
     return scored.withColumns({"held_out": _in_fold(3, 1), "predicted": (F.col("score") >= TOXIC_SCORE).cast("int")})
+
+
+def source_term_divergence(spark: SparkSession, base: str) -> DataFrame:
+    """How far the sources of each language differ in the terms that they use, and by which terms."""
+    return source_divergence(_documents(spark, base))
+
+
+def near_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """Groups of embeddings of one label at a cosine of 0.98 or more."""
+    return near_vectors(read_table(spark, base, "embeddings"))

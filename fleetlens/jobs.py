@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.operators.aggregates import materialize
-from fleetlens.operators.feed_counts import feed_counts
+from fleetlens.operators.feed_counts import feed_and_speed_counts
 from fleetlens.plans import composite, exposure, forecast, fuel, reports, review, risk, runs, summaries, timeseries
 from fleetlens.sources import catalog, files, inspect, locations, repair
 from fleetlens.sources.schemas import FLEET_TABLES
@@ -31,7 +31,7 @@ def _driver_mpg(t: FleetTables) -> DataFrame:
 
 
 def _history(t: FleetTables) -> DataFrame:
-    return fuel.mpg_history(timeseries.unpivot_months(t.trucks))
+    return fuel.mpg_profiles(t.table("trucks"))
 
 
 def _warnings(t: FleetTables) -> DataFrame:
@@ -199,9 +199,9 @@ def fleet_reports(spark: SparkSession, base: str) -> DataFrame:
     """
     catalog.register_locations(spark, REPORT_DATABASE, {name: table_path(base, name) for name in FLEET_TABLES})
     r = runs.registered_tables(spark, REPORT_DATABASE)
-    counts = materialize(feed_counts(r["geolocation"]))
+    counts, speeds = feed_and_speed_counts(r["geolocation"])
     frames = runs.fleet_report_frames(
-        r["trucks"], r["geolocation"], counts, r["fuel_log"], r["driver_risk"], r["model_risk"], r["city_risk"]
+        r["trucks"], counts, speeds, r["fuel_log"], r["driver_risk"], r["model_risk"], r["city_risk"]
     )
     return runs.print_reports(spark, frames)
 
@@ -336,7 +336,7 @@ def fuel_forecast(spark: SparkSession, base: str) -> DataFrame:
 
 def mpg_history(spark: SparkSession, base: str) -> DataFrame:
     """MPG of every driver-month, keeping months without a usable ratio."""
-    return _history(_t(spark, base))
+    return fuel.mpg_history(timeseries.unpivot_months(_t(spark, base).trucks))
 
 
 def driver_baseline(spark: SparkSession, base: str) -> DataFrame:
@@ -483,7 +483,7 @@ def explain_driver(spark: SparkSession, base: str) -> DataFrame:
     t, driver = _t(spark, base), "A7"
     own = F.col("driverid") == driver
     mpg = _driver_mpg(t)
-    warnings = fuel.fuel_warnings(mpg.where(own), _history(t))
+    warnings = fuel.fuel_warnings(mpg.where(own), _history(t), fuel.mpg_profiles(t.table("trucks").where(own)))
     profile = risk.driver_profile(t.driver_risk.where(own), warnings, t.model_risk, t.city_risk, t.geolocation)
     scales = risk.risk_scales(t.driver_risk, mpg, t.model_risk)
     return risk.explain_driver(risk.with_risk_factor(profile, *scales), driver)

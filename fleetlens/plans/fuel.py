@@ -7,10 +7,11 @@ decimals with halves to even before any later step uses them; the fleet baseline
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.bands import ALERT_LEVELS, ALERT_NORMAL, band_at_least
+from fleetlens.functions.months import month_pairs
 from fleetlens.functions.numeric import flag, ieee_ratio, round_half_even
 from fleetlens.operators.aggregates import global_scalar
 
@@ -61,28 +62,74 @@ def mpg_history(long: DataFrame) -> DataFrame:
     )
 
 
-def driver_baseline(history: DataFrame, fence: float = 1.5) -> DataFrame:
-    """Each driver's historical MPG profile, rounded to 4dp, with interquartile fences.
+def mpg_profiles(trucks: DataFrame) -> DataFrame:
+    """Each driver's usable monthly MPG values, summed up within the wide row.
 
-    Quartiles interpolate linearly at position q*(n-1). A driver's group is one value per month,
-    so the exact percentile buffer per driver stays small.
+    Rows that repeat a driver are copies and count once.
     """
-    stats = history.groupBy("driverid").agg(
-        F.avg("mpg").alias("m"),
-        F.stddev_samp("mpg").alias("s"),
-        F.min("mpg").alias("lo"),
-        F.max("mpg").alias("hi"),
-        F.percentile(F.col("mpg"), F.array(F.lit(0.5), F.lit(0.25), F.lit(0.75))).alias("q"),
-    )
-    rounded = stats.select(
+    usable = [
+        F.when((F.col(gas) > 0) & F.col(miles).isNotNull(), F.col(miles).cast("double") / F.col(gas).cast("double"))
+        for _, miles, gas in month_pairs(trucks.columns)
+    ]
+    return profiles(trucks.select("driverid", "model", F.array(*usable).cast("array<double>").alias("mpgs")))
+
+
+def profiles(monthly: DataFrame) -> DataFrame:
+    """One row per driver with a ``profile`` of ``mpgs``: number, mean, squared deviations, extremes and quartiles.
+
+    Everything, the driver's id too, is in one column, so that all that is built on it shares one
+    exchange and with it one scan of the history. Quartiles interpolate linearly at position q*(n-1).
+    """
+    values = F.array_sort(F.array_compact("mpgs"))
+    rows = monthly.select("driverid", "model", values.alias("mpgs")).withColumn("n", F.size("mpgs"))
+    total = F.aggregate("mpgs", F.lit(0.0), lambda s, x: s + x)
+    rows = rows.withColumn("mean", F.try_divide(total, F.col("n")))
+    squares = F.aggregate("mpgs", F.lit(0.0), lambda s, x: s + (x - F.col("mean")) * (x - F.col("mean")))
+
+    def quantile(q: float) -> Column:
+        place = F.lit(q) * (F.col("n") - 1)
+        below, above = F.floor(place), F.ceil(place)
+        low, high = (F.get("mpgs", at.cast("int")) for at in (below, above))
+        return F.when(below == above, low).otherwise((above - place) * low + (place - below) * high)
+
+    profile = F.struct(
         "driverid",
-        round_half_even(F.col("m"), 4).alias("hist_mean"),
-        round_half_even(F.col("s"), 4).alias("hist_std"),
-        round_half_even(F.col("lo"), 4).alias("hist_min"),
-        round_half_even(F.col("hi"), 4).alias("hist_max"),
-        round_half_even(F.col("q")[0], 4).alias("hist_median"),
-        round_half_even(F.col("q")[1], 4).alias("hist_q1"),
-        round_half_even(F.col("q")[2], 4).alias("hist_q3"),
+        "model",
+        "n",
+        "mean",
+        squares.alias("squares"),
+        F.get("mpgs", F.lit(0)).alias("lowest"),
+        F.get("mpgs", F.col("n") - 1).alias("highest"),
+        *[quantile(q).alias(name) for name, q in (("median", 0.5), ("q1", 0.25), ("q3", 0.75))],
+    )
+    return rows.groupBy("driverid").agg(F.first(profile).alias("profile")).select("profile")
+
+
+def _merged() -> tuple[Column, Column]:
+    """Mean and sample spread of all values of a group of profiles."""
+    n, mean = F.col("profile.n"), F.col("profile.mean")
+    count = F.sum(n)
+    whole_mean = F.try_divide(F.sum(n * mean), count)
+    squares = F.sum(F.col("profile.squares") + n * mean * mean) - count * whole_mean * whole_mean
+    # Equal values have no spread; sums would leave a rounding error.
+    constant = F.min("profile.lowest") == F.max("profile.highest")
+    squares = F.when(constant, F.lit(0.0)).otherwise(F.greatest(squares, F.lit(0.0)))
+    return whole_mean, F.when(count > 1, F.sqrt(squares / (count - 1)))
+
+
+def driver_baseline(history: DataFrame, fence: float = 1.5) -> DataFrame:
+    """Each driver's historical MPG profile, rounded to 4dp, with interquartile fences."""
+    of = {name: F.col(f"profile.{name}") for name in ("n", "mean", "squares", "lowest", "highest", "median", "q1", "q3")}
+    spread = F.when(of["n"] > 1, F.when(of["lowest"] == of["highest"], 0.0).otherwise(F.sqrt(of["squares"] / (of["n"] - 1))))
+    rounded = history.select(
+        F.col("profile.driverid").alias("driverid"),
+        round_half_even(of["mean"], 4).alias("hist_mean"),
+        round_half_even(spread, 4).alias("hist_std"),
+        round_half_even(of["lowest"], 4).alias("hist_min"),
+        round_half_even(of["highest"], 4).alias("hist_max"),
+        round_half_even(of["median"], 4).alias("hist_median"),
+        round_half_even(of["q1"], 4).alias("hist_q1"),
+        round_half_even(of["q3"], 4).alias("hist_q3"),
     )
     iqr = F.col("hist_q3") - F.col("hist_q1")
     return rounded.withColumns(
@@ -96,32 +143,30 @@ def driver_baseline(history: DataFrame, fence: float = 1.5) -> DataFrame:
 
 def model_baseline(history: DataFrame) -> DataFrame:
     """Historical MPG mean and sample spread per non-NULL model over all its driver-months (4dp)."""
+    mean, spread = _merged()
     return (
-        history.filter(F.col("model").isNotNull())
-        .groupBy("model")
-        .agg(
-            round_half_even(F.avg("mpg"), 4).alias("model_mean"),
-            round_half_even(F.stddev_samp("mpg"), 4).alias("model_std"),
-        )
+        history.filter(F.col("profile.model").isNotNull())
+        .groupBy(F.col("profile.model").alias("model"))
+        .agg(round_half_even(mean, 4).alias("model_mean"), round_half_even(spread, 4).alias("model_std"))
     )
 
 
 def fleet_baseline(history: DataFrame) -> DataFrame:
     """Unrounded fleet-wide MPG mean and sample spread over all driver-months."""
-    return history.agg(F.avg("mpg").alias("fleet_mean"), F.stddev_samp("mpg").alias("fleet_std"))
+    mean, spread = _merged()
+    return history.agg(mean.alias("fleet_mean"), spread.alias("fleet_std"))
 
 
-def fuel_deviation_full(driver_mpg: DataFrame, history: DataFrame) -> DataFrame:
+def fuel_deviation_full(driver_mpg: DataFrame, history: DataFrame, own: DataFrame | None = None) -> DataFrame:
     """Current rows with every baseline attached and the five deviation measures.
 
-    Each baseline reads the history from the wide table, so that a filter on drivers reaches its scan
-    and no driver-month rows are written in between. All three combine rows before they shuffle.
+    ``history`` has the drivers' profiles. If ``driver_mpg`` covers a few drivers only, ``own`` may hold
+    the profiles of just these, so that their filter reaches the scan.
     """
     fleet = global_scalar(fleet_baseline(history), F.struct("fleet_mean", "fleet_std"))
     fleet_mean, fleet_std = fleet["fleet_mean"], fleet["fleet_std"]
-    current = driver_mpg.join(driver_baseline(history), "driverid", "left").join(
-        model_baseline(history), "model", "left"
-    )
+    personal = driver_baseline(history if own is None else own)
+    current = driver_mpg.join(personal, "driverid", "left").join(model_baseline(history), "model", "left")
     gap_personal = F.col("avg_mpg") - F.col("hist_mean")
     gap_model = F.col("avg_mpg") - F.col("model_mean")
     return current.withColumns(
@@ -211,9 +256,9 @@ def fuel_alerts(driver_mpg: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
-def fuel_warnings(driver_mpg: DataFrame, history: DataFrame) -> DataFrame:
+def fuel_warnings(driver_mpg: DataFrame, history: DataFrame, own: DataFrame | None = None) -> DataFrame:
     """The full fuel warnings table: 31 columns, one row per ``driver_mpg`` row."""
-    full = with_alerts(with_control_limits(fuel_deviation_full(driver_mpg, history)))
+    full = with_alerts(with_control_limits(fuel_deviation_full(driver_mpg, history, own)))
     return full.select(*FUEL_WARNINGS_COLUMNS)
 
 

@@ -21,7 +21,7 @@ from fleetlens.functions.bands import (
     band_at_least,
 )
 from fleetlens.functions.numeric import round_half_up
-from fleetlens.operators.feed_counts import count_of, mean_speed, observations
+from fleetlens.operators.feed_counts import count_of, is_counted, mean_speed, observations
 from fleetlens.operators.topk import top_k
 from fleetlens.plans.summaries import risky_rows
 
@@ -181,25 +181,30 @@ def mpg_by_risk_group(driver_risk: DataFrame, driver_mpg: DataFrame, sample: boo
 def velocity_by_event(geo: DataFrame, exact: bool = False, accuracy: int = 10000) -> DataFrame:
     """Speed profile of each risky event label with median and 95th percentile.
 
-    ``exact=False`` uses the mergeable approximate quantile sketch (rank error 1/accuracy);
-    ``exact=True`` interpolates linearly between order statistics. The exact aggregate keeps a
-    count per distinct velocity, so its buffer is bounded by the speed range, not the row count.
+    ``exact=False`` uses the mergeable approximate quantile sketch (rank error 1/accuracy) on the feed,
+    and the speed at the quantile's place on a table of speed counts; ``exact=True`` interpolates
+    linearly between order statistics. The exact aggregate keeps a count per distinct velocity, so its
+    buffer is bounded by the speed range, not the row count.
     """
-    quantiles = F.array(F.lit(0.5), F.lit(0.95))
+    levels = (0.5, 0.95)
+    rows = risky_rows(observations(geo))
+    n = F.when(F.col("velocity").isNotNull(), F.col("observations"))
     if exact:
-        q = F.percentile(F.col("velocity"), quantiles)
+        q = F.percentile(F.col("velocity"), F.array(*map(F.lit, levels)), F.col("observations"))
+    elif is_counted(geo):
+        # One row per label and speed, so a label's rows are few.
+        label = Window.partitionBy("event")
+        up_to = F.sum(n).over(label.orderBy(F.col("velocity").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, 0))
+        rows = rows.withColumns({"up_to": up_to, "known": F.sum(n).over(label)})
+        q = F.array(*[F.min(F.when(F.col("up_to") >= F.ceil(F.lit(level) * F.col("known")), F.col("velocity"))) for level in levels])
     else:
-        q = F.percentile_approx(F.col("velocity"), quantiles, accuracy)
-    grouped = (
-        risky_rows(geo)
-        .groupBy("event")
-        .agg(
-            F.count(F.lit(1)).alias("event_count"),
-            F.avg("velocity").alias("_avg"),
-            F.min("velocity").alias("min_velocity"),
-            F.max("velocity").alias("max_velocity"),
-            q.alias("_q"),
-        )
+        q = F.percentile_approx(F.col("velocity"), F.array(*map(F.lit, levels)), accuracy)
+    grouped = rows.groupBy("event").agg(
+        F.sum("observations").alias("event_count"),
+        F.try_divide(F.sum(F.col("velocity") * n), F.sum(n)).alias("_avg"),
+        F.min("velocity").alias("min_velocity"),
+        F.max("velocity").alias("max_velocity"),
+        q.alias("_q"),
     )
     return grouped.select(
         "event",

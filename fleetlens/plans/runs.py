@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.operators.aggregates import materialize
-from fleetlens.operators.feed_counts import feed_counts
+from fleetlens.operators.feed_counts import feed_and_speed_counts
 from fleetlens.plans import composite, forecast, fuel, reports, risk, summaries, timeseries
 from fleetlens.sources.catalog import land_tables, publish_table, register_tables
 from fleetlens.sources.files import read_csv_inferred, write_csv
@@ -121,8 +121,8 @@ def fuel_forecast_standalone(spark: SparkSession, trucks_csv: str, export_root:
 
 def fleet_report_frames(
     trucks: DataFrame,
-    geo: DataFrame,
     counts: DataFrame,
+    speeds: DataFrame,
     fuel_log: DataFrame,
     driver_risk: DataFrame,
     model_risk: DataFrame,
@@ -130,7 +130,7 @@ def fleet_report_frames(
 ) -> dict[str, DataFrame]:
     """The ten fleet reports by name.
 
-    ``counts`` is the feed counted by ``feed_counts``; only the speed quantiles need the feed itself.
+    ``counts`` and ``speeds`` are the feed counted by ``feed_and_speed_counts``.
     """
     mpg = summaries.driver_mpg(fuel_log)
     return {
@@ -139,7 +139,7 @@ def fleet_report_frames(
         "geo_hotspots": reports.geo_hotspots(counts, city_risk),
         "driver_event_mix": reports.driver_event_mix(counts, trucks, driver_risk),
         "mpg_by_risk_group": reports.mpg_by_risk_group(driver_risk, mpg),
-        "velocity_by_event": reports.velocity_by_event(geo),
+        "velocity_by_event": reports.velocity_by_event(speeds),
         "idling_report": reports.idling_report(counts, trucks, driver_risk),
         "state_summary": reports.state_summary(counts),
         "driver_model_mismatch": reports.driver_model_mismatch(trucks, driver_risk, model_risk, mpg),
@@ -187,16 +187,15 @@ def nightly_run(
     register_tables(spark, database, landing_root, names)
     steps.append(("register_fleet_tables", len(list(names))))
     t = registered_tables(spark, database)
-    counts = materialize(feed_counts(t["geolocation"]))
+    counts, speeds = feed_and_speed_counts(t["geolocation"])
     frames = fleet_report_frames(
-        t["trucks"], t["geolocation"], counts, t["fuel_log"], t["driver_risk"], t["model_risk"], t["city_risk"]
+        t["trucks"], counts, speeds, t["fuel_log"], t["driver_risk"], t["model_risk"], t["city_risk"]
     )
     printed = print_reports(spark, frames)
     steps.append(("fleet_reports", printed.count()))
     export = export_root.rstrip("/")
     mpg = summaries.driver_mpg(t["fuel_log"])
-    history = fuel.mpg_history(timeseries.unpivot_months(t["trucks"]))
-    warnings = materialize(fuel.fuel_warnings(mpg, history))
+    warnings = materialize(fuel.fuel_warnings(mpg, fuel.mpg_profiles(t["trucks"])))
     export_fuel_warnings(warnings, f"{export}/fuel_warnings")
     steps.append(("fuel_warnings", warnings.count()))
     scored = materialize(

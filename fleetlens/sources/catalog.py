@@ -86,26 +86,16 @@ def register_tables(
 
 
 def publish_table(spark: SparkSession, df: DataFrame, name: str, root: str) -> DataFrame:
-    """Write ``df`` as a new version of table ``name`` and swap the table onto it.
+    """Write ``df`` as a new version of table ``name`` and point the name at it.
 
-    The new version goes to its own folder first; only then does the catalog entry move, so the
-    old version stays readable until the swap and may itself be an input of ``df``.
+    The new version goes to its own folder first. The name is a view of the latest version's folder, and
+    replacing a view is one change of the catalog, also if the columns differ. So a reader finds the old
+    or the new version at every moment, and the old one may itself be an input of ``df``.
     """
     version_path = f"{root.rstrip('/')}/{name}/v-{run_id()}"
     df.write.mode("errorifexists").parquet(version_path)
-    if spark.catalog.tableExists(name):
-        current = spark.table(name).schema
-        written = spark.read.parquet(version_path).schema
-        if current == written:
-            spark.sql(f"ALTER TABLE {name} SET LOCATION '{version_path}'")
-            spark.sql(f"REFRESH TABLE {name}")
-            return spark.table(name)
-        # Another schema needs a new table: it is complete before the old one gives up its name.
-        tag = run_id().replace("-", "_")
-        spark.catalog.createTable(f"{name}_new_{tag}", path=version_path, source="parquet")
-        spark.sql(f"ALTER TABLE {name} RENAME TO {name}_old_{tag}")
-        spark.sql(f"ALTER TABLE {name}_new_{tag} RENAME TO {name}")
-        spark.sql(f"DROP TABLE {name}_old_{tag}")
-        return spark.table(name)
-    spark.catalog.createTable(name, path=version_path, source="parquet")
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "VIEW":
+        # A plain table of an earlier release makes way once; from then on, versions are swapped.
+        spark.sql(f"ALTER TABLE {name} RENAME TO {name}_before_{run_id().replace('-', '_')}")
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{version_path}`")
     return spark.table(name)

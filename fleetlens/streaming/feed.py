@@ -10,8 +10,9 @@ Three jobs read the feed as a stream:
   ``event_seq`` where it is known; a late row never replaces a later one.
 
 The two running aggregates emit only the drivers that changed in each batch (update mode) and
-append them to a versioned state folder, one partition per batch, rewritten whole if a batch is
-replayed. The current state is each driver's row from the latest batch that touched it. Every
+append them to a log, one partition per batch, rewritten whole if a batch is replayed. The current
+state is each driver's row from the latest batch that touched it; regular snapshots of it spare
+readers the older batches. Every
 query checkpoints, so a stopped job resumes where it left off without losing or repeating rows.
 
 ``dropDuplicates`` on ``event_seq`` keeps one state entry per distinct sequence number, so state is
@@ -20,6 +21,7 @@ kept in RocksDB, on disk, unless the session names another store.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -33,6 +35,9 @@ from fleetlens.sources.tables import table_path
 
 LOCATION_COLUMNS = (("latitude", "last_latitude"), ("longitude", "last_longitude"), ("city", "last_city"), ("state", "last_state"))
 
+#: Batches between two snapshots of a running aggregate.
+SNAPSHOT_EVERY = 20
+
 STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -125,12 +130,23 @@ def ingest(
     )
 
 
-def _run_update_log(updates: DataFrame, state_path: str, checkpoint_dir: str, available_now: bool = True):
-    """Run an update-mode aggregate, appending each batch's changed rows to ``state_path/batch=N``."""
+def _run_update_log(
+    updates: DataFrame, state_path: str, checkpoint_dir: str, schema: T.StructType, available_now: bool = True
+):
+    """Run an update-mode aggregate, appending each batch's changed rows to ``state_path/log/batch=N``.
+
+    Every ``SNAPSHOT_EVERY`` batches the state so far is written as a snapshot first. A batch that runs
+    again finds its snapshot finished if its log is there.
+    """
     root = state_path.rstrip("/")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{root}/batch={batch_id}")
+        if batch_id and batch_id % SNAPSHOT_EVERY == 0:
+            log = _read_or_empty(batch.sparkSession, f"{root}/log", schema)
+            if batch_id not in _numbers(log, "batch"):
+                state = current_state(batch.sparkSession, root, schema)
+                state.write.mode("overwrite").parquet(f"{root}/snapshots/before={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{root}/log/batch={batch_id}")
 
     writer = (
         updates.writeStream.outputMode("update")
@@ -145,11 +161,26 @@ def _run_update_log(updates: DataFrame, state_path: str, checkpoint_dir: str, av
     return query
 
 
-def current_state(spark: SparkSession, state_path: str, schema: T.StructType, key: str) -> DataFrame:
-    """Each key's row from the latest batch that changed it."""
-    logged = T.StructType(list(schema.fields) + [T.StructField("batch", T.LongType())])
-    rows = _read_or_empty(spark, state_path, logged)
-    values = [f.name for f in schema.fields if f.name != key]
+def _numbers(table: DataFrame, partition: str) -> set[int]:
+    """The values of a partition column that the table's file names show; no file is read."""
+    return {int(number) for path in table.inputFiles() for number in re.findall(rf"/{partition}=(\d+)/", path)}
+
+
+def current_state(spark: SparkSession, state_path: str, schema: T.StructType) -> DataFrame:
+    """Each key's row from the latest batch that changed it; the key is the schema's first column.
+
+    Reads the latest snapshot and the batches since. A snapshot counts once the batch that it was
+    written before is in the log, for then it is complete.
+    """
+    root, (key, *values) = state_path.rstrip("/"), schema.names
+    log = _read_or_empty(spark, f"{root}/log", T.StructType([*schema.fields, T.StructField("batch", T.LongType())]))
+    snapshots = _read_or_empty(
+        spark, f"{root}/snapshots", T.StructType([*schema.fields, T.StructField("before", T.LongType())])
+    )
+    begin = max(_numbers(snapshots, "before") & _numbers(log, "batch"), default=0)
+    rows = log.where(F.col("batch") >= begin).unionByName(
+        snapshots.where(F.col("before") == begin).withColumn("batch", F.col("before") - 1).drop("before")
+    )
     latest = rows.groupBy(key).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_v"))
     return latest.select(key, *[F.col("_v")[name].alias(name) for name in values])
 
@@ -169,8 +200,8 @@ def running_driver_risk(
         .dropDuplicates(["event_seq"])
     )
     updates = risky.groupBy("driverid").agg(F.count(F.lit(1)).alias("risky_event_count"))
-    _run_update_log(updates, state_path, checkpoint_dir, available_now)
-    return current_state(spark, state_path, DRIVER_RISK_STATE, "driverid")
+    _run_update_log(updates, state_path, checkpoint_dir, DRIVER_RISK_STATE, available_now)
+    return current_state(spark, state_path, DRIVER_RISK_STATE)
 
 
 LAST_LOCATION_STATE = T.StructType(
@@ -198,5 +229,5 @@ def running_last_location(
         .agg(*[latest(col).alias(col) for col, _ in LOCATION_COLUMNS])
     )
     updates = per_driver.select("driverid", *[F.col(col)["v"].alias(out) for col, out in LOCATION_COLUMNS])
-    _run_update_log(updates, state_path, checkpoint_dir, available_now)
-    return current_state(spark, state_path, LAST_LOCATION_STATE, "driverid")
+    _run_update_log(updates, state_path, checkpoint_dir, LAST_LOCATION_STATE, available_now)
+    return current_state(spark, state_path, LAST_LOCATION_STATE)

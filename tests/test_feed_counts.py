@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import math
+
 import pytest
+from pyspark.sql import functions as F
 
 from fleetlens import jobs
-from fleetlens.operators.feed_counts import feed_counts
+from fleetlens.operators.feed_counts import feed_and_speed_counts
 from fleetlens.plans import composite, reports, risk
 from fleetlens.sources.tables import FleetTables
 from tests.conftest import tables
@@ -14,7 +17,7 @@ from tests.conftest import tables
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_counted_feed_gives_the_same_reports(spark, folder):
     t = FleetTables(spark, tables(folder))
-    counts = feed_counts(t.geolocation)
+    counts, speeds = feed_and_speed_counts(t.geolocation)
     for report in (
         lambda feed: reports.geo_hotspots(feed, t.city_risk),
         lambda feed: reports.idling_report(feed, t.trucks, t.driver_risk),
@@ -23,6 +26,12 @@ def test_counted_feed_gives_the_same_reports(spark, folder):
         composite.geo_risk_score,
     ):
         assert sorted(map(str, report(counts).collect())) == sorted(map(str, report(t.geolocation).collect()))
+    assert reports.velocity_by_event(speeds, exact=True).collect() == reports.velocity_by_event(t.geolocation, exact=True).collect()
+    for row in reports.velocity_by_event(speeds).collect():
+        same = (F.col("event_ind") == 1) & F.col("event").eqNullSafe(F.lit(row.event)) & F.col("velocity").isNotNull()
+        values = sorted(r.velocity for r in t.geolocation.where(same).select("velocity").collect())
+        places = [math.ceil(q * len(values)) - 1 for q in (0.5, 0.95)]
+        assert [row.median_velocity, row.p95_velocity] == [values[place] for place in places]
 
 
 def test_one_drivers_explanation_reads_one_drivers_history(spark):

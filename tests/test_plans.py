@@ -44,3 +44,17 @@ def test_risky_filter_reaches_the_scan(spark):
     plan = _plan(jobs.driver_risk_counts(spark, tables("sf0.001")))
     assert "PushedFilters: [IsNotNull(event_ind), EqualTo(event_ind,1)]" in plan
     assert "ReadSchema: struct<driverid:string,event_ind:int>" in plan
+
+
+@pytest.mark.parametrize("name", ["fuel_deviation", "fuel_alerts"])
+def test_fuel_baselines_scan_the_history_once(spark, name):
+    found = getattr(jobs, name)(spark, tables("sf0.001"))
+    found.collect()
+    scans, ended_at = 0, None
+    for line in found._jdf.queryExecution().executedPlan().toString().splitlines():
+        place = len(line) - len(line.lstrip(" :+-"))
+        ended_at = None if ended_at is not None and place < ended_at else ended_at
+        if ended_at is None and "== Initial Plan ==" in line:
+            ended_at = place  # what is nested below was planned, but not run
+        scans += ended_at is None and "FileScan" in line and "_miles" in line
+    assert scans == 1

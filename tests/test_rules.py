@@ -35,7 +35,8 @@ def test_alert_levels_and_directions(spark):
 
 def test_driver_baseline_quartiles_and_fences(spark):
     df = spark.createDataFrame([("A1", float(v)) for v in (1, 2, 3, 4)] + [("A2", None)], "driverid string, mpg double")
-    out = {r.driverid: r for r in fuel.driver_baseline(df).collect()}
+    monthly = df.groupBy("driverid").agg(F.collect_list("mpg").alias("mpgs")).withColumn("model", F.lit("m"))
+    out = {r.driverid: r for r in fuel.driver_baseline(fuel.profiles(monthly)).collect()}
     a1 = out["A1"]
     assert (a1.hist_mean, a1.hist_std, a1.hist_q1, a1.hist_median, a1.hist_q3) == (2.5, 1.291, 1.75, 2.5, 3.25)
     assert (a1.iqr_lower, a1.iqr_upper) == (-0.5, 5.5)

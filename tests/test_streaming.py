@@ -83,3 +83,18 @@ def test_streams_keep_state_in_rocksdb_and_leave_the_session_alone(spark, scratc
     assert spark.conf.get(feed.STATE_STORE_KEY, None) == before
     with open(f"{scratch_dir}/checkpoint/offsets/0") as offsets:
         assert "RocksDBStateStoreProvider" in offsets.read()
+
+
+def test_state_is_read_from_the_latest_snapshot_on(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(feed, "SNAPSHOT_EVERY", 3)
+    ckpt, state = os.path.join(scratch_dir, "ckpt"), f"{scratch_dir}/state"
+    base, _, result = _run_twice(spark, scratch_dir, lambda stream: feed.running_driver_risk(spark, stream, state, ckpt))
+    _, expected = duckdb_rows(base, feed_sql.STREAMING_DRIVER_RISK_SQL)
+    assert_same_rows([tuple(r) for r in result.collect()], expected, "driver risk")
+    # Five files came as five batches; the snapshot before batch 3 stands for the first three.
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert "(batch#" in plan and ">= 3)" in plan and os.path.exists(f"{state}/snapshots/before=3")
+    # A snapshot whose batch never reached the log is not trusted.
+    spark.createDataFrame([("A7", -1)], feed.DRIVER_RISK_STATE).write.parquet(f"{state}/snapshots/before=9")
+    again = feed.current_state(spark, state, feed.DRIVER_RISK_STATE)
+    assert_same_rows([tuple(r) for r in again.collect()], expected, "driver risk")

@@ -245,14 +245,6 @@ def test_text_scores(docs, rows):
     assert found[0].score > 8 * len(rows[0][1]) * math.log10(0.5)
 
 
-def test_byte_model_probabilities_sum_to_one():
-    from fleetlens.llm.language_model import ByteModel
-
-    model = ByteModel(np.array([1, 1, 1, (1 << 8) + 97]), np.array([97, 98, 0, 98]), np.array([3, 2, 1, 2]))
-    chances = 10 ** model.values.reshape(-1, 4)
-    assert np.allclose(chances[:, :3].sum(axis=1) + 253 * chances[:, 3], 1, atol=1e-4)
-
-
 def test_quality_counts_and_rules(spark):
     rnd = random.Random(4)
     good = [(i, prose(rnd, 60) + ".", 1) for i in range(300)]

@@ -145,19 +145,28 @@ def context_trie(sequences: DataFrame) -> tuple[DataFrame, DataFrame]:
     return seen.select("context", "level", "symbol", "n", "chance"), staged(escapes, "escapes")
 
 
+def _whole_sequences(seen: DataFrame) -> DataFrame:
+    """(key, n, chance) of the sequences whose last byte the longest context has seen."""
+    context = F.call_function("shiftleft", F.col("context") - (1 << 8 * DEPTH), F.lit(8))
+    return seen.where(F.col("level") == DEPTH).select(context.bitwiseOR(F.col("symbol")).alias("key"), "n", "chance")
+
+
 def _costs(keys: DataFrame, seen: DataFrame, escapes: DataFrame) -> DataFrame:
     """(key, cost): the log10 probability of each sequence's last byte after the others."""
     symbol = F.col("key").bitwiseAND(255).alias("symbol")
-    levels = keys.distinct().withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(DEPTH))))
+    asked = staged(keys.distinct().join(_whole_sequences(seen).drop("n"), "key", "left"), "asked_sequences")
+    # Only what the longest context has not seen goes down the trie.
+    levels = asked.where("chance is null").select("key").withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(DEPTH))))
     levels = levels.select("key", "level", _context(F.col("level")).alias("context"), symbol)
     levels = levels.join(seen.select("context", "symbol", "chance"), ["context", "symbol"], "left").join(escapes, "context", "left")
     # A byte that a context has seen is known to all shorter ones, too.
-    return levels.groupBy("key").agg(
+    unseen = levels.groupBy("key").agg(
         (
             F.coalesce(F.log10(F.max_by("chance", F.when(F.col("chance").isNotNull(), F.col("level")))), F.lit(-np.log10(256)))
             + F.coalesce(F.sum(F.when(F.col("chance").isNull(), F.col("escape"))), F.lit(0.0))
         ).alias("cost")
     )
+    return asked.where("chance is not null").select("key", F.log10("chance").alias("cost")).unionByName(unseen)
 
 
 def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -178,9 +187,7 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
     common_keys, common_counts = (common.column(c).to_numpy() for c in ("key", "n"))
 
     seen, escapes = context_trie(counts.where("not is_word").select("key", "n"))
-    whole = F.col("context") - (1 << 8 * DEPTH)
-    whole = F.call_function("shiftleft", whole, F.lit(8)).bitwiseOR(F.col("symbol")).alias("key")
-    frequent = _most_frequent(seen.where(F.col("level") == DEPTH).select(whole, "n", "chance"), MAX_COMMON_SEQUENCES)
+    frequent = _most_frequent(_whole_sequences(seen), MAX_COMMON_SEQUENCES)
     frequent = frequent.select("key", F.log10("chance").cast("float").alias("cost")).toArrow()
     costs = HashTable(*(frequent.column(c).to_numpy() for c in ("key", "cost")))
 

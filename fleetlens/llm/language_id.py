@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fleetlens.llm import automaton
 from fleetlens.llm.samples import sample_by_label
@@ -100,10 +101,17 @@ def fit_parsers(labelled: DataFrame, lang_col: str, id_col: str, text_col: str)
 
 
 def identify_languages(
-    docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang"
+    docs: DataFrame,
+    labelled: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    lang_col: str = "lang",
+    with_row: bool = False,
 ) -> DataFrame:
     """One row per document: doc_id, lang_pred and score, learned from ``labelled``.
 
+    ``with_row`` adds the document's own row as column ``row``, which saves a join.
+
     The language whose text takes the fewest phrases, weighted by the bits that point to a phrase,
     wins; ties go to the first in alphabetical order. ``score`` (0 to 1) tells how far ahead it is of
     the others. A text that is NULL or has no letters is ``und`` with score 0, as are all texts when
@@ -130,8 +138,13 @@ def identify_languages(
                     score = np.where(filled, 1 / np.exp(-behind).sum(axis=0), 0)
                 ids = batch.column("doc_id").slice(begin, end - begin)
                 columns = [ids, pa.array(names[best], pa.string()), pa.array(score)]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "lang_pred", "score"])
+                columns += [batch.column("row").slice(begin, end - begin)] if with_row else []
+                yield pa.RecordBatch.from_arrays(columns, schema.names)
                 begin = end
 
-    rows = docs.select(F.col(id_col).alias("doc_id"), letters(F.col(text_col)).alias("text"))
-    return rows.mapInArrow(predict, f"doc_id {dict(rows.dtypes)['doc_id']}, lang_pred string, score double")
+    own_row = [F.struct(*[docs[name] for name in docs.columns]).alias("row")] if with_row else []
+    rows = docs.select(F.col(id_col).alias("doc_id"), letters(F.col(text_col)).alias("text"), *own_row)
+    schema = T.StructType([rows.schema["doc_id"]]).add("lang_pred", "string").add("score", "double")
+    if with_row:
+        schema.add(rows.schema["row"])
+    return rows.mapInArrow(predict, schema)

@@ -2,10 +2,14 @@
 
 A document is the set of its five-word shingles. Its sketch deals the shingles' hashes into registers
 and keeps each register's smallest hash in two bytes: the count of leading zeros and a few bits after
-them. Documents that share a whole band of registers are candidates. So that a group of copies never
-turns into all its pairs, each band's members are compared with one of them, the one that shares
-most bands with others; only members that are not close enough to it are compared with the rest,
-in blocks, those far from it by their sketches first. Every link is confirmed on the full sets before documents are joined into components.
+them. A register without shingles borrows another's, so that a band of a short text stands for several
+shingles, too, and one common phrase does not fill it. Documents that share a whole band are candidates.
+
+So that a group of copies never turns into all its pairs, each band's members are compared with one of
+them, the one that shares most bands with others; only members that are not close enough to it are
+compared with the rest, in blocks, those far from it by their sketches first. Where very many are far
+from it, the band is split by a second band that its members share. Every link is confirmed on the full
+sets before documents are joined into components.
 """
 
 from __future__ import annotations
@@ -31,24 +35,50 @@ REGISTERS = BANDS * BAND_REGISTERS
 MANTISSA_BITS = 10
 EMPTY = 0xFFFF
 #: Documents whose sketches show less are not compared on their full sets. Two with similarity 0.8
-#: show less with a chance under 1e-20.
-LEAST_ESTIMATE = 0.4
-#: Documents per side of a block of comparisons.
-BLOCK = 1024
+#: show less with a chance under 1e-6.
+LEAST_ESTIMATE = 0.6
+#: Documents per side of a block of comparisons, and shingles in all of them, about.
+BLOCK, BLOCK_SHINGLES = 1024, 1 << 20
+#: With more members far from its centre, a band is split by a second one: that makes a row per member
+#: and band, and comparing in blocks makes one per member and block.
+SPLIT_FROM = BANDS * BLOCK
 
 _HASH = np.uint64((1 << 52) - 1)
 
 
+#: Where each register looks for a hash to borrow: all registers, in an order of its own.
+_LENDERS = np.argsort(mix(np.arange(REGISTERS * REGISTERS, dtype=np.uint64)).reshape(REGISTERS, REGISTERS), axis=1)
+
+
+def _compress(hashes: np.ndarray) -> np.ndarray:
+    """The leading zeros of 32-bit hashes and the bits after them, in two bytes."""
+    # A float's exponent counts the leading zeros of the hash, and its mantissa follows.
+    bits = (hashes + np.uint64(1)).astype(np.float64).view(np.uint64)
+    return ((bits >> np.uint64(52 - MANTISSA_BITS)) - np.uint64(1023 << MANTISSA_BITS)).astype(np.uint16)
+
+
 def registers_of(keys: np.ndarray, texts: int) -> np.ndarray:
-    """One row of registers per text, from its distinct shingles."""
+    """One row of registers per text, from its distinct shingles; all EMPTY without shingles."""
     hashes = mix(keys & _HASH)
     register = ((hashes >> np.uint64(32)) * np.uint64(REGISTERS)) >> np.uint64(32)
-    # A float's exponent counts the leading zeros of the hash, and its mantissa follows.
-    low = ((hashes & np.uint64(0xFFFFFFFF)) + np.uint64(1)).astype(np.float64).view(np.uint64)
-    codes = (low >> np.uint64(52 - MANTISSA_BITS)) - np.uint64(1023 << MANTISSA_BITS)
-    registers = np.full(texts * REGISTERS, EMPTY, np.uint16)
-    np.minimum.at(registers, text_of(keys) * REGISTERS + register.astype(np.int64), codes.astype(np.uint16))
-    return registers.reshape(texts, REGISTERS)
+    none = np.uint64(0xFFFFFFFFFFFFFFFF)
+    least = np.full(texts * REGISTERS, none)
+    # The low half decides, and the high half comes along to tell shingles apart when lent.
+    swapped = (hashes << np.uint64(32)) | (hashes >> np.uint64(32))
+    np.minimum.at(least, text_of(keys) * REGISTERS + register.astype(np.int64), swapped)
+    least = least.reshape(texts, REGISTERS)
+    empty = least == none
+    registers = np.where(empty, np.uint16(EMPTY), _compress(least >> np.uint64(32)))
+    text, place = np.nonzero(empty & ~empty.all(axis=1)[:, None])
+    for lender in _LENDERS.T:
+        if not len(text):
+            break
+        lent = least[text, lender[place]]
+        found = lent != none
+        own = mix(lent[found] + place[found].astype(np.uint64))  # else all of a short text's registers were equal
+        registers[text[found], place[found]] = _compress(own >> np.uint64(32))
+        text, place = text[~found], place[~found]
+    return registers
 
 
 def estimate(ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
@@ -181,7 +211,7 @@ def near_duplicates(
     of_centres = sketched.toDF("centre", "centre_registers")
     pairs = centred.select("centre", "id").distinct().join(sketched, "id").join(of_centres, "centre")
     pairs = staged(pairs.mapInArrow(_compare_sketches, "centre long, id long, close boolean"), "pairs")
-    far = staged(_far_from_centre(centred, pairs, sketched), "far_members")
+    far = staged(_far_from_centre(centred, pairs, sketched, bands), "far_members")
     pairs = pairs.where("close").select("centre", "id")
 
     involved = pairs.select("id").union(pairs.select("centre")).union(far.select("id")).distinct()
@@ -190,7 +220,9 @@ def near_duplicates(
     both = pairs.join(texts, "id").join(texts.toDF("centre", "centre_text"), "centre")
     pairs = staged(both.mapInArrow(_confirm(percent), "centre long, id long, linked boolean"), "confirmed")
 
-    off_centre = _links_off_centre(pairs.unionByName(far.withColumn("linked", F.lit(False))), texts, percent)
+    unlinked = far.withColumn("linked", F.lit(False))
+    sized = pairs.unionByName(unlinked).join(nodes.select("id", "n_shingles"), "id")
+    off_centre = _links_off_centre(sized, texts, percent)
     links = pairs.where("linked").select("centre", "id").union(off_centre)
     components = connected_components(links)
     named = nodes.join(components, "id", "left").select(
@@ -204,20 +236,26 @@ def near_duplicates(
     )
 
 
-def _in_blocks(members: DataFrame, group: str, asks: Column) -> DataFrame:
-    """The members of each group of which some ask and all answer, dealt into blocks.
+def _in_blocks(members: DataFrame, groups: list[str], shingles: Column) -> DataFrame:
+    """The members of each group of which some ask (column ``asks``) and all answer, dealt into blocks.
 
     Each pair of an ask_block and an answer_block holds one block of askers and one of answerers, so
-    that one task compares them. Groups in which nobody could answer go.
+    that one task compares them. ``shingles`` is how many of them a member brings along. Groups in
+    which nobody could answer go.
     """
-    members = members.withColumn("asks", asks)
-    sizes = members.groupBy(group).agg(F.count(F.when(F.col("asks"), 1)).alias("askers"), F.count(F.lit(1)).alias("answerers"))
-    sizes = sizes.where("askers > 0 and answerers > 1").select(
-        group,
-        F.ceil(F.col("askers") / BLOCK).alias("ask_blocks"),
-        F.ceil(F.col("answerers") / BLOCK).alias("answer_blocks"),
+
+    def blocks(chosen: Column) -> Column:
+        by_shingles = F.ceil(F.sum(F.when(chosen, shingles)) / BLOCK_SHINGLES)
+        return F.greatest(F.ceil(F.count(F.when(chosen, 1)) / BLOCK), by_shingles, F.lit(1))
+
+    sizes = members.groupBy(*groups).agg(
+        F.max("asks").alias("any"),
+        F.count(F.lit(1)).alias("answerers"),
+        blocks(F.col("asks")).alias("ask_blocks"),
+        blocks(F.lit(True)).alias("answer_blocks"),
     )
-    members = members.join(staged(sizes, "block_counts"), group)  # as a table, the join can split a hot group
+    sizes = sizes.where("any and answerers > 1").drop("any", "answerers")
+    members = members.join(staged(sizes, "block_counts"), groups)  # as a table, the join can split a hot group
     own = F.abs(F.xxhash64("id") % 1_000_003)
     every = {side: F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"{side}_blocks") - 1)) for side in ("ask", "answer")}
     asking = members.where("asks").withColumn("ask_block", own % F.col("ask_blocks")).withColumn("answer_block", every["answer"])
@@ -228,10 +266,22 @@ def _in_blocks(members: DataFrame, group: str, asks: Column) -> DataFrame:
     return dealt.agg(F.max("asks").alias("asks"))
 
 
-def _far_from_centre(centred: DataFrame, pairs: DataFrame, sketched: DataFrame) -> DataFrame:
+def _split_by_second_band(members: DataFrame, bands: DataFrame) -> DataFrame:
+    """The members with the column ``second``: 0, or in bands with many askers each other band of the member.
+
+    Two members that share no second band are not near: with similarity 0.8, they share only one with
+    a chance of 4e-4, with 0.85 of 5e-6.
+    """
+    askers = members.groupBy("band").agg(F.count(F.when(F.col("asks"), 1)).alias("askers"))
+    members = members.join(staged(askers, "band_askers"), "band")
+    few = members.where(F.col("askers") <= SPLIT_FROM).withColumn("second", F.lit(0).cast("long"))
+    many = members.where(F.col("askers") > SPLIT_FROM).join(bands.toDF("id", "second"), "id").where("second <> band")
+    return few.unionByName(many).drop("askers")
+
+
+def _far_from_centre(centred: DataFrame, pairs: DataFrame, sketched: DataFrame, bands: DataFrame) -> DataFrame:
     """(centre, id) of the members far from their band's centre whose sketch is close to another member's."""
-    members = centred.join(pairs, ["centre", "id"])
-    block = ["band", "ask_block", "answer_block"]
+    members = centred.join(pairs, ["centre", "id"]).withColumn("asks", ~F.col("close"))
 
     def compare(group: pa.Table) -> pa.Table:
         registers = _matrix(group.column("registers").combine_chunks())
@@ -242,13 +292,13 @@ def _far_from_centre(centred: DataFrame, pairs: DataFrame, sketched: DataFrame)
             close[one] = near.any()
         return group.select(["centre", "id"]).filter(pa.array(close))
 
-    rows = _in_blocks(members, "band", ~F.col("close")).join(sketched, "id")
-    return rows.groupBy(*block).applyInArrow(compare, "centre long, id long").distinct()
+    groups = ["band", "second"]
+    rows = _in_blocks(_split_by_second_band(members, bands), groups, F.lit(0)).join(sketched, "id")
+    return rows.groupBy(*groups, "ask_block", "answer_block").applyInArrow(compare, "centre long, id long").distinct()
 
 
 def _links_off_centre(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """Links between the members of a centre of which one at least is not linked to the centre."""
-    block = ["centre", "ask_block", "answer_block"]
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         groups = np.where(group["linked"], 0, np.arange(1, len(group) + 1))
@@ -256,5 +306,5 @@ def _links_off_centre(pairs: DataFrame, texts: DataFrame, percent: int) -> DataF
         links = find_links(group["id"].tolist(), sets, groups, group["asks"].to_numpy(), percent)
         return pd.DataFrame(links, columns=["centre", "id"], dtype="int64")
 
-    rows = _in_blocks(pairs, "centre", ~F.col("linked")).join(texts, "id")
-    return rows.groupBy(*block).applyInPandas(compare, "centre long, id long")
+    rows = _in_blocks(pairs.withColumn("asks", ~F.col("linked")), ["centre"], F.col("n_shingles")).join(texts, "id")
+    return rows.groupBy("centre", "ask_block", "answer_block").applyInPandas(compare, "centre long, id long")

@@ -1,10 +1,12 @@
 """Toxicity scores from a weighted finite-state grammar over clauses.
 
 Words become symbols: offences, which are word beginnings that labelled toxic texts have and others
-lack, and a few listed words for threats, targets, negation and reported speech. Small transducers,
-one per idea, are composed into one machine that reads a clause's symbols and says what kind of clause
-it is: an insult, one aimed at someone, a threat, or one that is denied or only reported. A document's
-score weighs its clauses by kind, with weights learned from the labels.
+lack, and a few listed words for threats, targets, negation and reported speech. A clause's symbols go
+through a chain of weighted transducers, composed into one machine, in which each reads what the one
+before it wrote: the first lowers the weight of hostile words that are only reported, the next of those
+that are denied, and the last joins what is left into an insult, a slight or a threat. An insult aimed
+at someone weighs more than the same one denied or reported, and that more than an offensive word alone.
+A document's score adds up its clauses' weights by kind, with factors learned from the labels.
 """
 
 from __future__ import annotations
@@ -31,10 +33,14 @@ WORDS = {
 #: Words that hardly any other text has, and those that some have.
 OFFENCE, SLIGHT = "offence", "slight"
 SYMBOLS = (OFFENCE, SLIGHT, *WORDS)
+#: Symbols that only shape what a clause says about others.
+ROLES = [SYMBOLS.index(symbol) for symbol in ("target", "negation", "report")]
+#: Read after a clause's last word.
+END = "end"
 #: Lengths of the word beginnings that may be offences, in bytes; a shorter word counts as a whole.
 BEGINNINGS = range(3, 10)
-#: Labelled documents of each class to learn from, at most about, and offences to keep.
-SAMPLE_ROWS, MAX_OFFENCES = 4000, 20_000
+#: Labelled documents of each class to learn from, at most about. They bound the number of offences, too.
+SAMPLE_ROWS = 4000
 #: Documents that agree in one of so many minimum hashes count as copies in the sample.
 MIN_HASHES = 4
 #: The share of toxic ones among the documents that have an offence or a slight, and how sure that is:
@@ -46,63 +52,71 @@ _GAPS[[39, *range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] =
 _CLAUSE_ENDS = np.zeros(256, bool)
 _CLAUSE_ENDS[list(b".!?;:\n")] = True
 
-#: A transducer: from (state, symbol) to (next state, output). Where it names no step, it stays and
-#: passes nothing on. Each begins in state 0.
-Transducer = dict[tuple[int, str], tuple[int, frozenset[str]]]
+#: What a clause can be, and how much an aimed, a denied and a reported one weigh beside an offensive
+#: word alone.
+KINDS = ("offensive", "slighting", "threatening")
+AIMED, DENIED, REPORTED = 4.0, 0.5, 0.5
 
+#: A weighted transducer: from (state, symbol) to (next state, symbol written or None, weight). Where it
+#: names no step, it stays and writes what it read, with weight 1. Each begins in state 0.
+Transducer = dict[tuple[int, str], tuple[int, str | None, float]]
 
-def _once(trigger: str, then: str, output: str) -> Transducer:
-    """After ``trigger``, each ``then`` gives ``output``."""
-    return {(0, trigger): (1, frozenset()), (1, then): (1, frozenset([output]))}
+
+def weaken_after(trigger: str, weight: float) -> Transducer:
+    """Takes out ``trigger``; a clause whose first hostile word comes after it gets ``weight``."""
+    steps: Transducer = {(state, trigger): (max(state, 1), None, 1.0) for state in range(3)}
+    for word in (OFFENCE, SLIGHT, "threat"):
+        steps |= {(0, word): (2, word, 1.0), (1, word): (2, word, weight)}
+    return steps
 
 
-def _either_order(one: str, other: str, output: str) -> Transducer:
-    return {
-        (0, one): (1, frozenset()),
-        (0, other): (2, frozenset()),
-        (1, other): (3, frozenset([output])),
-        (2, one): (3, frozenset([output])),
-    }
+def join_clause() -> Transducer:
+    """Remembers which symbols a clause has, and writes its kind at the end."""
+    bits = {OFFENCE: 1, SLIGHT: 2, "threat": 4, "target": 8}
+    steps: Transducer = {}
+    for seen in range(16):
+        steps |= {(seen, symbol): (seen | bit, None, 1.0) for symbol, bit in bits.items()}
+        has = {symbol: bool(seen & bit) for symbol, bit in bits.items()}
+        aimed = AIMED if has["target"] else 1.0
+        if has[OFFENCE]:
+            steps[seen, END] = 0, "offensive", aimed
+        elif has["threat"] and has["target"]:
+            steps[seen, END] = 0, "threatening", aimed
+        else:
+            steps[seen, END] = 0, "slighting" if has[SLIGHT] else None, aimed
+    return steps
 
 
-def compose(machines: list[Transducer]) -> dict[tuple[tuple[int, ...], str], tuple[tuple[int, ...], frozenset[str]]]:
-    """One machine that runs all others side by side and gives what any of them gives."""
-    start = (0,) * len(machines)
-    steps, todo = {}, [start]
-    seen = {start}
+def compose(first: Transducer, second: Transducer) -> Transducer:
+    """One transducer that writes what ``second`` makes of what ``first`` writes."""
+    numbers, steps = {(0, 0): 0}, {}
+    todo = [(0, 0)]
     while todo:
-        state = todo.pop()
-        for symbol in SYMBOLS:
-            moves = [m.get((s, symbol), (s, frozenset())) for m, s in zip(machines, state, strict=True)]
-            following = tuple(s for s, _ in moves)
-            steps[state, symbol] = following, frozenset().union(*(out for _, out in moves))
-            if following not in seen:
-                seen.add(following)
+        pair = todo.pop()
+        for symbol in (*SYMBOLS, END):
+            ours, passed, weight = first.get((pair[0], symbol), (pair[0], symbol, 1.0))
+            theirs, written = pair[1], None
+            if passed is not None:
+                theirs, written, factor = second.get((theirs, passed), (theirs, passed, 1.0))
+                weight *= factor
+            following = ours, theirs
+            if following not in numbers:
+                numbers[following] = len(numbers)
                 todo.append(following)
+            steps[numbers[pair], symbol] = numbers[following], written, weight
     return steps
 
 
-GRAMMAR = compose(
-    [
-        {(0, OFFENCE): (0, frozenset(["insult"]))},
-        {(0, SLIGHT): (0, frozenset(["slighting"]))},
-        _either_order("target", OFFENCE, "aimed"),
-        _either_order("threat", "target", "threatening"),
-        _once("negation", OFFENCE, "denied"),
-        _once("report", OFFENCE, "reported"),
-    ]
-)
-START = next(iter(GRAMMAR))[0]
-KINDS = ("insult", "slighting", "aimed", "threatening", "denied", "reported")
+GRAMMAR = compose(compose(weaken_after("report", REPORTED), weaken_after("negation", DENIED)), join_clause())
 
 
-def read_clause(symbols: list[str]) -> frozenset[str]:
-    """The kinds of clause that the grammar finds in a clause's symbols."""
-    state, found = START, frozenset()
-    for symbol in symbols:
-        state, output = GRAMMAR[state, symbol]
-        found |= output
-    return found
+def read_clause(symbols: list[str]) -> tuple[str | None, float]:
+    """The kind of a clause with these symbols, if it has one, and its weight."""
+    state, kind, total = 0, None, 1.0
+    for symbol in (*symbols, END):
+        state, kind, weight = GRAMMAR[state, symbol]
+        total *= weight
+    return kind, total
 
 
 def _beginnings(block: TextBlock) -> Iterator[np.ndarray]:
@@ -138,7 +152,7 @@ def _without_copies(rows: DataFrame) -> DataFrame:
     """Drop rows whose text is probably a near copy of another's, so that copies don't count as evidence."""
     names = [f"least_{i}" for i in range(MIN_HASHES)]
     types = [f"{name} {kind}" for name, kind in rows.dtypes] + [f"{name} long" for name in names]
-    hashed = rows.mapInArrow(_least_shingles, ", ".join(types))
+    hashed = staged(rows.mapInArrow(_least_shingles, ", ".join(types)), "toxic_sample_hashes")
     for name in names:
         first = hashed.groupBy(name).agg(F.min("doc_id").alias("first"))
         hashed = hashed.join(first, name).where(F.col("doc_id") == F.col("first")).drop("first")
@@ -172,14 +186,17 @@ def _clauses(offences: np.ndarray, slights: np.ndarray):
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, block in text_blocks(batch.column("text"), lower=True, gaps=_GAPS):
-                symbol = np.full(len(block.start), -1)
+                meant = np.full(len(block.start), -1)
                 words = block.word_fingerprints().view(np.int64)
                 named = _in_sorted(words, listed_keys)
-                symbol[named] = listed_symbols[np.searchsorted(listed_keys, words[named])]
+                meant[named] = listed_symbols[np.searchsorted(listed_keys, words[named])]
+                symbol = meant.copy()
                 beginnings = list(_beginnings(block))
                 for members, name in ((slights, SLIGHT), (offences, OFFENCE)):
                     for keys in beginnings:
                         symbol[_in_sorted(keys, members)] = SYMBOLS.index(name)
+                role = np.isin(meant, ROLES)  # "you" stays a target, whatever the labels say
+                symbol[role] = meant[role]
                 # Clauses end at stops and with their text.
                 text = block.word_texts()
                 clause = np.cumsum(_CLAUSE_ENDS[block.data])[block.start] + text if len(text) else text
@@ -187,8 +204,9 @@ def _clauses(offences: np.ndarray, slights: np.ndarray):
                 counts = np.zeros((block.texts, len(KINDS)))
                 for part in np.split(at, np.flatnonzero(np.diff(clause[at])) + 1) if len(at) else []:
                     if len(part) > 1 or symbol[part[0]] <= 1:
-                        for kind in read_clause([SYMBOLS[s] for s in symbol[part]]):
-                            counts[text[part[0]], KINDS.index(kind)] += 1
+                        kind, weight = read_clause([SYMBOLS[s] for s in symbol[part]])
+                        if kind:
+                            counts[text[part[0]], KINDS.index(kind)] += weight
                 columns = [pa.array(counts[:, i]) for i in range(len(KINDS))]
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id")[rows], *columns], ["doc_id", *KINDS])
 
@@ -211,7 +229,7 @@ def fit_weights(counts: np.ndarray, toxic: np.ndarray, worth: np.ndarray) -> np.
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: doc_id, the number of clauses of each of KINDS, and score (0 to 1).
+    """One row per document: doc_id, the summed weight of its clauses of each of KINDS, and score (0 to 1).
 
     ``labels`` has the columns ``id_col`` and ``toxic`` (1 or 0) of the documents to learn from.
     NULL counts as empty text. Without labelled documents each score is 0.5. Repeated rows each get
@@ -235,7 +253,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     bad_worth = toxic_worth * F.col("bad")
     found = found.withColumn("precision", bad_worth / (bad_worth + clean_worth * (F.col("n") - F.col("bad"))))
     found = found.where((F.col("bad") >= least) & (F.col("precision") >= SLIGHT_PRECISION))
-    found = found.orderBy(F.desc("bad"), "key").limit(MAX_OFFENCES).toPandas().sort_values("key")
+    found = found.toPandas().sort_values("key")
     sure = found["precision"] >= OFFENCE_PRECISION
     read = _clauses(*(found["key"][chosen].to_numpy(np.int64) for chosen in (sure, ~sure)))
     schema = f"doc_id {dict(rows.dtypes)['doc_id']}, " + ", ".join(f"{kind} double" for kind in KINDS)

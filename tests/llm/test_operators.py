@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import math
 import random
 import re
@@ -267,10 +268,41 @@ def test_quality_rules_are_as_precise_as_on_all_labels(spark, monkeypatch):
 
 
 def test_clauses_are_read_in_order():
-    assert read_clause(["target", "offence"]) == {"insult", "aimed"}
-    assert read_clause(["negation", "offence"]) == {"insult", "denied"}
-    assert read_clause(["offence", "negation"]) == {"insult"}
-    assert read_clause(["threat"]) == set()
+    assert read_clause(["target", "offence"]) == read_clause(["offence", "target"]) == ("offensive", 4)
+    assert read_clause(["negation", "target", "offence"]) == read_clause(["report", "target", "offence"]) == ("offensive", 2)
+    assert read_clause(["report", "negation", "offence", "target"]) == ("offensive", 1)
+    assert read_clause(["offence", "negation"]) == read_clause(["offence", "negation", "offence"]) == ("offensive", 1)
+    assert read_clause(["threat", "target"]) == ("threatening", 4)
+    assert read_clause(["negation", "slight"]) == ("slighting", 0.5)
+    assert read_clause(["threat"])[0] is read_clause(["target", "negation"])[0] is read_clause([])[0] is None
+
+
+def test_composed_transducers_write_what_one_after_the_other_writes():
+    def run(machine, symbols):
+        state, written, total = 0, [], 1.0
+        for symbol in symbols:
+            state, output, weight = machine.get((state, symbol), (state, symbol, 1.0))
+            written += [output] * (output is not None)
+            total *= weight
+        return written, total
+
+    first, second = toxicity.weaken_after("report", 0.5), toxicity.weaken_after("negation", 0.25)
+    for clause in itertools.product(toxicity.SYMBOLS, repeat=4):
+        between, weight = run(first, clause)
+        written, factor = run(second, between)
+        assert run(toxicity.compose(first, second), clause) == (written, weight * factor)
+
+
+def test_direct_insults_score_above_denied_and_reported_ones_and_lone_words(spark):
+    # Made-up texts; "zorgle" is a made-up offence.
+    rnd = random.Random(8)
+    ends = ["you zorgle", "zorgle"]
+    rows = [(i, f"{prose(rnd, 30)}. {ends[i % 8 // 4] if i % 4 == 0 else 'end'}.", int(i % 4 == 0)) for i in range(400)]
+    asked = ["you are a zorgle", "you are not a zorgle", "she said you are a zorgle", "a zorgle", "a table"]
+    frame = spark.createDataFrame([*rows, *((1000 + i, text, None) for i, text in enumerate(asked))], "doc_id long, text string, toxic int")
+    found = by_id(score_toxicity(frame.drop("toxic"), frame))
+    direct, denied, reported, alone, clean = (found[1000 + i].score for i in range(5))
+    assert direct > denied == reported > alone > clean
 
 
 def test_toxicity_is_learned_from_labels(spark):

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.operators.aggregates import materialize
+from fleetlens.sources.locations import staged
 
 
 def spellings(values: DataFrame, listed: DataFrame) -> DataFrame:
@@ -36,8 +37,14 @@ def repair_feed_keys(geo: DataFrame, listed: dict[str, DataFrame]) -> tuple[Data
 
     ``listed`` has the listed values for each column to repair, ``driverid`` among them. Only the
     few misspelt or unlisted values are joined to the feed, whatever the size of the listing tables.
+    One read of the feed finds the values of all columns; each of the two results takes one more.
     """
-    repairs = {name: materialize(spellings(geo.select(name), values)) for name, values in listed.items()}
+    pairs = F.array(*(F.struct(F.lit(name).alias("name"), F.col(name).cast("string").alias("value")) for name in listed))
+    used = staged(geo.select(F.inline(pairs)).distinct(), "feed_keys")
+    repairs = {
+        name: materialize(spellings(used.where(F.col("name") == name).select("value"), values))
+        for name, values in listed.items()
+    }
     repaired = geo.dropDuplicates(["event_seq"])
     for name, found in repairs.items():
         found = found.toDF("_value", "_spelling", "_known")
@@ -45,6 +52,6 @@ def repair_feed_keys(geo: DataFrame, listed: dict[str, DataFrame]) -> tuple[Data
         if name == "driverid":
             repaired = repaired.where("driverid is not null and coalesce(_known, true)")
         repaired = repaired.withColumn(name, F.coalesce("_spelling", name)).select(geo.columns)
-    unknown = repairs["driverid"].where("not known").select(F.col("value").alias("driverid"))
-    strangers = geo.where("driverid is null").unionByName(geo.join(unknown, "driverid", "left_semi").select(geo.columns))
-    return repaired, strangers.dropDuplicates(["event_seq"])
+    unknown = repairs["driverid"].where("not known").select(F.col("value").alias("_unknown"))
+    strangers = geo.join(unknown, F.col("driverid") == F.col("_unknown"), "left").where("driverid is null or _unknown is not null")
+    return repaired, strangers.select(geo.columns).dropDuplicates(["event_seq"])

@@ -8,8 +8,9 @@ shingles, too, and one common phrase does not fill it. Documents that share a wh
 So that a group of copies never turns into all its pairs, each band's members are compared with one of
 them, the one that shares most bands with others; only members that are not close enough to it are
 compared with the rest, in blocks, those far from it by their sketches first. Where very many are far
-from it, the band is split by a second band that its members share. Every link is confirmed on the full
-sets before documents are joined into components.
+from it, only those that share a rare register are compared, which finds the same ones: two sketches that
+are close cannot differ in all of their rarest registers. Every link is confirmed on the full sets before
+documents are joined into components.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.llm.bit_filter import mark_members
@@ -37,10 +38,12 @@ EMPTY = 0xFFFF
 #: Documents whose sketches show less are not compared on their full sets. Two with similarity 0.8
 #: show less with a chance under 1e-6.
 LEAST_ESTIMATE = 0.6
+#: Sketches that show as much differ in fewer registers than this.
+DIFFERING = REGISTERS - int(REGISTERS * LEAST_ESTIMATE)
 #: Documents per side of a block of comparisons, and shingles in all of them, about.
 BLOCK, BLOCK_SHINGLES = 1024, 1 << 20
-#: With more members far from its centre, a band is split by a second one: that makes a row per member
-#: and band, and comparing in blocks makes one per member and block.
+#: With more members far from its centre, a band is split by rare registers: that makes up to DIFFERING rows
+#: per member, and comparing in blocks makes one per member and block. Both find the same.
 SPLIT_FROM = BANDS * BLOCK
 
 _HASH = np.uint64((1 << 52) - 1)
@@ -130,6 +133,20 @@ def _compare_sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         yield batch.select(["centre", "id"]).append_column("close", pa.array(similarity >= LEAST_ESTIMATE))
 
 
+def _own_registers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each register in which a member differs from its band's centre, and how many these are."""
+    for batch in batches:
+        for begin in range(0, len(batch), BLOCK):
+            part = batch.slice(begin, BLOCK)
+            registers = _matrix(part.column("registers"))
+            differs = registers != _matrix(part.column("centre_registers"))
+            row, place = np.nonzero(differs)
+            members = part.select(["band", "centre", "id", "close", "asks", "sketch"]).take(pa.array(row))
+            second = (place + 1 << 16) + registers[row, place]
+            members = members.append_column("second", pa.array(second, pa.int64()))
+            yield members.append_column("own", pa.array(differs.sum(axis=1)[row], pa.int64()))
+
+
 def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
     """The sorted distinct shingle hashes of each text."""
     sets: list[np.ndarray] = []
@@ -211,7 +228,7 @@ def near_duplicates(
     of_centres = sketched.toDF("centre", "centre_registers")
     pairs = centred.select("centre", "id").distinct().join(sketched, "id").join(of_centres, "centre")
     pairs = staged(pairs.mapInArrow(_compare_sketches, "centre long, id long, close boolean"), "pairs")
-    far = staged(_far_from_centre(centred, pairs, sketched, bands), "far_members")
+    far = staged(_far_from_centre(centred, pairs, sketched), "far_members")
     pairs = pairs.where("close").select("centre", "id")
 
     involved = pairs.select("id").union(pairs.select("centre")).union(far.select("id")).distinct()
@@ -266,22 +283,54 @@ def _in_blocks(members: DataFrame, groups: list[str], shingles: Column) -> DataF
     return dealt.agg(F.max("asks").alias("asks"))
 
 
-def _split_by_second_band(members: DataFrame, bands: DataFrame) -> DataFrame:
-    """The members with the column ``second``: 0, or in bands with many askers each other band of the member.
+def _split_by_rare_registers(members: DataFrame, sketched: DataFrame) -> DataFrame:
+    """The members with a row for each of their rare registers, in the column ``second``.
+
+    Registers equal to the centre's are the most common ones, and then those that most members hold.
+    Each member leaves out its most common registers until fewer are left out than two close sketches
+    share. So these also share one that neither leaves out, and no pair is lost.
+    """
+    of_centres = sketched.toDF("centre", "centre_registers")
+    both = members.join(sketched, "id").join(of_centres, "centre")
+    both = both.withColumn("sketch", F.xxhash64("registers", "centre_registers"))  # rows may repeat an id
+    schema = "band long, centre long, id long, close boolean, asks boolean, sketch long, second long, own long"
+    own = staged(both.mapInArrow(_own_registers, schema), "own_registers")
+    holders = own.groupBy("band", "second").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
+    shared = own.join(staged(holders, "register_holders"), ["band", "second"])
+    common_first = Window.partitionBy("band", "id", "sketch").orderBy(F.desc("holders"), F.desc("second"))
+    ranked = shared.withColumn("place", F.row_number().over(common_first))
+    return ranked.where(F.col("place") > F.col("own") - DIFFERING).select(*members.columns, "second")
+
+
+def _close_to_first(members: DataFrame, sketched: DataFrame) -> DataFrame:
+    """(band, id) of the members close to the first one of a group that shares a register, and these first ones.
 
-    Two members that share no second band are not near: with similarity 0.8, they share only one with
-    a chance of 4e-4, with 0.85 of 5e-6.
+    So a large group of near copies is found without comparing all its pairs.
     """
-    askers = members.groupBy("band").agg(F.count(F.when(F.col("asks"), 1)).alias("askers"))
-    members = members.join(staged(askers, "band_askers"), "band")
-    few = members.where(F.col("askers") <= SPLIT_FROM).withColumn("second", F.lit(0).cast("long"))
-    many = members.where(F.col("askers") > SPLIT_FROM).join(bands.toDF("id", "second"), "id").where("second <> band")
-    return few.unionByName(many).drop("askers")
+    firsts = staged(members.groupBy("band", "second").agg(F.min("id").alias("first")), "first_members")
+    pairs = members.join(firsts, ["band", "second"]).where("id <> first")
+    pairs = staged(pairs.select("band", F.col("first").alias("centre"), "id").distinct(), "first_pairs")
+    of_firsts = sketched.toDF("centre", "centre_registers")
+    both = pairs.select("centre", "id").distinct().join(sketched, "id").join(of_firsts, "centre")
+    close = both.mapInArrow(_compare_sketches, "centre long, id long, close boolean").where("close").drop("close")
+    found = staged(pairs.join(close, ["centre", "id"]), "close_to_first")
+    return found.select("band", "id").union(found.select("band", "centre")).distinct()
 
 
-def _far_from_centre(centred: DataFrame, pairs: DataFrame, sketched: DataFrame, bands: DataFrame) -> DataFrame:
+def _far_from_centre(centred: DataFrame, pairs: DataFrame, sketched: DataFrame) -> DataFrame:
     """(centre, id) of the members far from their band's centre whose sketch is close to another member's."""
     members = centred.join(pairs, ["centre", "id"]).withColumn("asks", ~F.col("close"))
+    askers = staged(members.groupBy("band").agg(F.count(F.when(F.col("asks"), 1)).alias("askers")), "band_askers")
+    split = F.col("askers") > SPLIT_FROM
+    asking = members.join(askers.where(~split), "band").drop("askers").withColumn("second", F.lit(0).cast("long"))
+    settled = None
+    if not askers.where(split).isEmpty():
+        many = members.join(askers.where(split), "band").drop("askers")
+        many = staged(_split_by_rare_registers(many, sketched), "rare_registers")
+        found = _close_to_first(many, sketched).withColumn("found", F.lit(True))
+        many = many.join(found, ["band", "id"], "left").withColumn("found", F.col("found").isNotNull())
+        settled = many.where("asks and found").select("centre", "id")
+        asking = asking.unionByName(many.withColumn("asks", F.col("asks") & ~F.col("found")).drop("found"))
 
     def compare(group: pa.Table) -> pa.Table:
         registers = _matrix(group.column("registers").combine_chunks())
@@ -293,8 +342,9 @@ def _far_from_centre(centred: DataFrame, pairs: DataFrame, sketched: DataFrame,
         return group.select(["centre", "id"]).filter(pa.array(close))
 
     groups = ["band", "second"]
-    rows = _in_blocks(_split_by_second_band(members, bands), groups, F.lit(0)).join(sketched, "id")
-    return rows.groupBy(*groups, "ask_block", "answer_block").applyInArrow(compare, "centre long, id long").distinct()
+    rows = _in_blocks(asking, groups, F.lit(0)).join(sketched, "id")
+    far = rows.groupBy(*groups, "ask_block", "answer_block").applyInArrow(compare, "centre long, id long")
+    return (far if settled is None else far.union(settled)).distinct()
 
 
 def _links_off_centre(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:

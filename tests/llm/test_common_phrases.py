@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from fleetlens.llm import near_duplicates as near
 from fleetlens.llm.text_block import keyed
@@ -49,3 +50,19 @@ def test_split_bands_lose_no_link(spark, monkeypatch):
     texts += [f"{text} more" for text in texts[:50]]  # 18 shingles of 19 in common
     found = near.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 85)
     assert {r.doc_id: r.component_id for r in found.collect()} == {i: i - 150 if i >= 150 else i for i in range(200)}
+
+
+@pytest.mark.parametrize("split_from", [0, near.SPLIT_FROM])
+def test_splitting_a_band_does_not_change_the_links(spark, monkeypatch, split_from):
+    """Two near copies that meet in a single band, whose centre is far from both, are linked either way."""
+    rnd = random.Random(39)  # made-up words, for which the sketches share one whole band of all
+    words = [f"w{rnd.randrange(10**6)}" for _ in range(300)]
+    copy = ["other" if i in range(25, 290, 50) else word for i, word in enumerate(words)]
+    quotes = " ".join(" ".join(words[i : i + 5]) for i in (289, 279, 16, 260, 140))  # what fills that band
+    texts = [" ".join(words), " ".join(copy), quotes, f"{quotes} more"]
+    bands = registers(texts).reshape(-1, near.BANDS, near.BAND_REGISTERS)
+    assert (bands[0] == bands[1]).all(axis=1).sum() == 1
+    assert (bands[0] == bands[2]).all(axis=1).sum() == 1
+    monkeypatch.setattr(near, "SPLIT_FROM", split_from)
+    found = near.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id: r.component_id for r in found.collect()} == {0: 0, 1: 0, 2: 2, 3: 2}
